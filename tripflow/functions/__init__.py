@@ -6,8 +6,10 @@ from tripflow.functions.clock import (
     TIME_BANDS,
     duration_minutes,
     hour_of_day,
+    instant_wall_clock,
     pickup_date,
     time_band,
+    wall_clock_instant,
     weekday_name,
 )
 from tripflow.functions.keys import zone_key
@@ -32,6 +34,7 @@ __all__ = [
     "duration_minutes",
     "fare_per_mile",
     "hour_of_day",
+    "instant_wall_clock",
     "passes",
     "pickup_date",
     "rule_positive_distance",
@@ -39,6 +42,7 @@ __all__ = [
     "rule_time_order",
     "speed_mph",
     "time_band",
+    "wall_clock_instant",
     "weekday_name",
     "zone_key",
 ]

@@ -57,3 +57,24 @@ def weekday_name(ts: str | Column) -> Column:
 def pickup_date(ts: str | Column) -> Column:
     """Calendar date of the timestamp, no zone conversion for wall-clock values."""
     return F.to_date(_col(ts))
+
+
+# Wall-clock origin used to turn instants back into wall-clock timestamps.
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def wall_clock_instant(ts: str | Column) -> Column:
+    """The instant (``timestamp``) whose UTC wall clock equals a wall-clock timestamp.
+
+    Event-time watermarks need a zoned timestamp; this conversion ignores the session time
+    zone, so no hour is skipped or repeated around daylight-saving changes.
+    """
+    c = _col(ts)
+    fraction = (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("bigint") % 1_000_000
+    return F.timestamp_micros(F.unix_timestamp(c).cast("bigint") * 1_000_000 + fraction)
+
+
+def instant_wall_clock(ts: str | Column) -> Column:
+    """Inverse of :func:`wall_clock_instant`: the UTC wall clock of an instant, as ``timestamp_ntz``."""
+    seconds = (F.unix_micros(_col(ts)) / 1_000_000).cast("decimal(18,6)")
+    return F.lit(_EPOCH_NTZ).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)

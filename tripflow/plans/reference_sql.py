@@ -62,6 +62,12 @@ REPORT_SQL_FILES = {
     "trusted_processing": "trusted_trips.sql",
     "quarantine_invalid_trips": "quarantined_trips.sql",
     "overwrite_table_twice": "vendor_one_trips.sql",
+    "streaming_raw_to_trusted": "trusted_trips.sql",
+    "streaming_quality_counts": "trips_per_validity.sql",
+    "streaming_run_summary": "run_counts_only.sql",
+    "streaming_hourly_zone_demand": "hourly_zone_windows.sql",
+    "streaming_sliding_demand": "sliding_hour_windows.sql",
+    "streaming_dedup_trips": "distinct_trips.sql",
 }
 
 

@@ -68,8 +68,14 @@ def overwrite_table(df: DataFrame, layout: Layout, layer: str, table: str) -> st
 
 
 def scan_table(spark: SparkSession, layout: Layout, layer: str, table: str) -> DataFrame:
-    """Read a stored layer table by its qualified name."""
-    return spark.table(layout.qualified(layer, table))
+    """Read a stored layer table by its qualified name.
+
+    The table's metadata is refreshed first: another session (a streaming query's
+    micro-batch, a second job) may have replaced it since this session last looked.
+    """
+    name = layout.qualified(layer, table)
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
 
 
 def table_exists(spark: SparkSession, layout: Layout, layer: str, table: str) -> bool:
