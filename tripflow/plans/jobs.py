@@ -225,12 +225,14 @@ def refresh_all(
     k: int = 10,
     attempts: int = 3,
     wait_seconds: float = 60.0,
-) -> DataFrame:
+    until: str | None = None,
+) -> DataFrame | None:
     """Rebuild all six tables and the run report from the landed files, stage by stage.
 
     Each stage starts only after the previous one succeeded; an error stops the run. With
-    ``resume`` the stages already done for these inputs are skipped. Returns
-    :func:`refresh_summary` read back from the tables.
+    ``resume`` the stages already done for these inputs are skipped. ``until`` names the
+    last stage to run (all by default). Returns :func:`refresh_summary` read back from the
+    tables once the last stage has run, else None.
     """
     source = f"{trips_path}|{zones_path}"
     done = completed_stages(spark, layout, source) if resume else []
@@ -248,4 +250,6 @@ def refresh_all(
             continue
         actions[stage]()
         upstream = _write_marker(spark, layout, stage, upstream)
+        if stage == until:
+            return None
     return refresh_summary(spark, layout)
