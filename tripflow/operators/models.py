@@ -37,21 +37,24 @@ class ModelSpec:
     loss: str = "absolute"
 
 
-DURATION_MODEL = ModelSpec("duration_mins", ("trip_distance", "hora", "weekday", "PULocationID", "DOLocationID"))
+DURATION_MODEL = ModelSpec("duration_mins", ("trip_distance", "hora", "weekday", "pickup_key", "dropoff_key"))
 FARE_MODEL = ModelSpec("fare_amount", ("trip_distance", "duration_mins", "rate_code"), loss="squared")
 EXPECTED_FARE_MODEL = ModelSpec(
-    "fare_amount", ("trip_distance", "duration_mins", "rate_code", "PULocationID", "DOLocationID"), loss="squared"
+    "fare_amount", ("trip_distance", "duration_mins", "rate_code", "pickup_key", "dropoff_key"), loss="squared"
 )
 
 
 def model_features(trips: DataFrame) -> DataFrame:
-    """Valid trips with the numeric features the models use (NULL rate code is -1)."""
+    """Valid trips with the numeric features the models use; a NULL rate code or zone key
+    is -1, a value of its own."""
     return keep_valid(trips).withColumns(
         {
             "duration_mins": duration_minutes(PICKUP, DROPOFF),
             "hora": hour_of_day(PICKUP),
             "weekday": F.dayofweek(PICKUP),
             "rate_code": F.coalesce(F.col("RatecodeID"), F.lit(-1.0)),
+            "pickup_key": F.coalesce(F.col("PULocationID"), F.lit(-1)),
+            "dropoff_key": F.coalesce(F.col("DOLocationID"), F.lit(-1)),
             "pickup_date": F.to_date(PICKUP),
         }
     )
@@ -74,11 +77,12 @@ def _finite(spec: ModelSpec) -> Column:
 
 
 def fit(train: DataFrame, spec: ModelSpec, seed: int = 7) -> PipelineModel:
-    """Gradient-boosted trees on ``spec.features``; rows with a NaN input are left out."""
+    """Gradient-boosted trees on ``spec.features``; rows with a NaN input are left out of
+    training, and scored like any other row afterwards."""
     usable = train.where(_finite(spec)).select(*spec.features, spec.label)
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=list(spec.features), outputCol="_features", handleInvalid="skip"),
+            VectorAssembler(inputCols=list(spec.features), outputCol="_features", handleInvalid="keep"),
             GBTRegressor(
                 featuresCol="_features",
                 labelCol=spec.label,
