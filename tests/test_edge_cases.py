@@ -166,3 +166,22 @@ def test_rejected_from_report_without_false_row_is_zero(spark):
     assert quality.rejected_from_report(report).first()[0] == 0
     empty = spark.createDataFrame([], "is_valid boolean, count bigint")
     assert quality.rejected_from_report(empty).first()[0] == 0
+
+
+def test_schema_check_names_every_unusable_column(spark):
+    from tripflow.operators.schema_check import InputSchemaError, input_schema_check, require_input_columns
+
+    trips = spark.createDataFrame(
+        [("2023-01-01", "2023-01-01", "1.0", 2.0, 3)],
+        "tpep_pickup_datetime string, tpep_dropoff_datetime string, trip_distance string, fare_amount double, pulocationid int",
+    )
+    zones = spark.createDataFrame([("1", "a")], "LocationID string, Borough string")
+    rows = {(r.table_name, r.column_name): (r.found_type, r.ok) for r in input_schema_check(spark, trips, zones).collect()}
+    assert rows[("yellow_trips", "tpep_pickup_datetime")] == ("string", False)
+    assert rows[("yellow_trips", "fare_amount")] == ("double", True)
+    assert rows[("yellow_trips", "PULocationID")] == (None, False)
+    assert rows[("taxi_zones", "Zone")] == (None, False)
+    with pytest.raises(InputSchemaError) as err:
+        require_input_columns(trips, zones)
+    for name in ("tpep_pickup_datetime", "tpep_dropoff_datetime", "trip_distance", "PULocationID", "Zone"):
+        assert name in str(err.value)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tripflow.operators.audit import RUN_REPORT_SCHEMA, count_each, execution_report, side_by_side, stage_audit
 from tripflow.operators.kpis import sort_demand, temporal_demand, top_zones, zone_efficiency
 from tripflow.operators.quality import quality_report, quarantine_rows, rejected_from_report
+from tripflow.operators.schema_check import InputSchemaError, require_input_columns
 from tripflow.operators.trusted import trusted_trips
 from tripflow.sources.files import scan_parquet, scan_zones
 from tripflow.sources.tables import Layout, create_layers, overwrite_table, read_json, scan_table, write_json
@@ -61,10 +62,15 @@ def report_path(layout: Layout) -> str:
 
 
 def with_retries(action: Callable[[], object], attempts: int = 3, wait_seconds: float = 60.0, sleep=time.sleep):
-    """Run ``action``; on failure retry up to ``attempts - 1`` times, ``wait_seconds`` apart."""
+    """Run ``action``; on failure retry up to ``attempts - 1`` times, ``wait_seconds`` apart.
+
+    Unusable input schemas are not retried: waiting does not fix a file.
+    """
     for attempt in range(1, attempts + 1):
         try:
             return action()
+        except InputSchemaError:
+            raise
         except Exception:
             if attempt == attempts:
                 raise
@@ -90,16 +96,19 @@ def ingest_raw(
 ) -> DataFrame:
     """Create the layers and land the trip file and zone lookup unchanged as raw tables.
 
-    Nothing is filtered, cast, trimmed or deduplicated. Both tables are replaced whole on
-    every attempt, so a retry never appends. Returns the stage audit row.
+    Nothing is filtered, cast, trimmed or deduplicated. The files' schemas are checked
+    first, and a missing or unusable column stops the stage before anything is written.
+    Both tables are replaced whole on every attempt, so a retry never appends. Returns the
+    stage audit row.
     """
     started = time.monotonic()
 
     def load() -> DataFrame:
+        trips, zones = scan_parquet(spark, trips_path), scan_zones(spark, zones_path)
+        require_input_columns(trips, zones)
         create_layers(spark, layout)
-        trips = scan_parquet(spark, trips_path)
         overwrite_table(trips, layout, "raw", RAW_TRIPS)
-        overwrite_table(scan_zones(spark, zones_path), layout, "raw", RAW_ZONES)
+        overwrite_table(zones, layout, "raw", RAW_ZONES)
         return trips
 
     trips = with_retries(load, attempts, wait_seconds)

@@ -62,6 +62,7 @@ REPORT_SQL_FILES = {
     "trusted_processing": "trusted_trips.sql",
     "quarantine_invalid_trips": "quarantined_trips.sql",
     "overwrite_table_twice": "vendor_one_trips.sql",
+    "input_schema_check": "required_input_columns.sql",
     "streaming_raw_to_trusted": "trusted_trips.sql",
     "streaming_quality_counts": "trips_per_validity.sql",
     "streaming_run_summary": "run_counts_only.sql",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.functions.clock import hour_of_day, time_band, weekday_name
 from tripflow.functions.clock import duration_minutes as _duration
-from tripflow.operators import audit, dedup, enrich, kpis, profiles, quality, sketches
+from tripflow.operators import audit, dedup, enrich, kpis, profiles, quality, schema_check, sketches
 from tripflow.operators.trusted import trusted_trips as _trusted
 from tripflow.sources.landing import Landing
 
@@ -146,6 +146,11 @@ def run_summary(spark: SparkSession, folder: str, run_name: str = DEFAULT_RUN_NA
     return audit.run_summary(_trips(spark, folder), run_name, kpi_table_names(Layout(root=folder)))
 
 
+def input_schema_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Required trip and zone columns, the types they were landed with, and whether usable."""
+    return schema_check.input_schema_check(spark, _trips(spark, folder), _zones(spark, folder))
+
+
 # --- enrichment -------------------------------------------------------------------------
 
 
