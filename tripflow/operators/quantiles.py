@@ -1,10 +1,18 @@
-"""Exact percentiles that scale: count each distinct value, then walk cumulative counts.
+"""Exact percentiles that scale: count each distinct value, then rank by prefix sums.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one task's memory.
-Here each (group, value) pair is first counted with partial aggregation, so heavy groups
-and repeated values shrink before the shuffle; a running sum over the distinct values of a
-group (a window Spark sorts with spilling) then locates the two closest ranks of each
-percentile, which are interpolated linearly at position p * (n - 1).
+Here the work stays spread over the cluster however big one group is:
+
+1. each (group, value) pair is counted, with map-side partial aggregation, so heavy
+   groups and repeated values shrink before the shuffle;
+2. the counted pairs are range-partitioned by (group, value), so one group's values may
+   span many partitions, and a running sum is taken inside each partition;
+3. the per-partition totals - one row per (partition, group), so about as many rows as
+   partitions plus groups - give each partition's offset within its group; adding it
+   turns local running sums into global ranks. Adaptive execution measures that small
+   table when it is built and broadcasts it; nothing is recomputed to size it;
+4. the two ranks around position p * (n - 1) are picked with conditional aggregates
+   (partial aggregation again) and interpolated linearly.
 """
 
 from __future__ import annotations
@@ -13,25 +21,50 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+
+def _ranked(df: DataFrame, group_cols: list[str], value_col: str, partitions: int | None) -> DataFrame:
+    counted = df.where(F.col(value_col).isNotNull()).groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_c"))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = counted.repartitionByRange(n, *group_cols, value_col).withColumn("_part", F.spark_partition_id())
+    local = Window.partitionBy("_part", *group_cols).orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranged = ranged.withColumn("_local_end", F.sum("_c").over(local))
+    totals = ranged.groupBy("_part", *group_cols).agg(F.sum("_c").alias("_pt"))
+    before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    renamed = {c: f"_k{i}" for i, c in enumerate(["_part", *group_cols])}
+    offsets = totals.select(
+        *[F.col(c).alias(alias) for c, alias in renamed.items()],
+        F.coalesce(F.sum("_pt").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_pt").over(Window.partitionBy(*group_cols)).alias("_n"),
+    )
+    cond = None
+    for c, alias in renamed.items():
+        match = F.col(c).eqNullSafe(F.col(alias))
+        cond = match if cond is None else cond & match
+    joined = ranged.join(offsets, cond).select(
+        *group_cols,
+        value_col,
+        "_c",
+        (F.col("_offset") + F.col("_local_end")).alias("_end"),
+        "_n",
+    )
+    return joined.withColumn("_start", F.col("_end") - F.col("_c"))
+
+
 def exact_percentiles(
     df: DataFrame,
     group_cols: list[str],
     value_col: str,
     percentiles: dict[str, float],
     count_col: str = "n",
+    partitions: int | None = None,
 ) -> DataFrame:
-    """One row per group: ``count_col`` (non-NULL values) and each named percentile."""
-    counted = df.where(F.col(value_col).isNotNull()).groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_c"))
-    by_group = Window.partitionBy(*group_cols)
-    running = by_group.orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counted.withColumns(
-        {
-            "_end": F.sum("_c").over(running),
-            "_n": F.sum("_c").over(by_group),
-        }
-    ).withColumn("_start", F.col("_end") - F.col("_c"))
-
-    aggs = [F.first("_n").alias(count_col)]
+    """One row per group: ``count_col`` (non-NULL values) and each named percentile.
+
+    Percentile p is interpolated linearly between the values at ranks floor and ceil of
+    p * (n - 1), ranks counted from 0 in ascending order, repeats counted.
+    """
+    ranked = _ranked(df, group_cols, value_col, partitions)
+    aggs = [F.max("_n").alias(count_col)]
     for name, p in percentiles.items():
         pos = F.lit(float(p)) * (F.col("_n") - 1)
         lo, hi = F.floor(pos), F.ceil(pos)
@@ -40,7 +73,7 @@ def exact_percentiles(
         aggs += [
             F.max(F.when(at_lo, F.col(value_col))).alias(f"_{name}_lo"),
             F.max(F.when(at_hi, F.col(value_col))).alias(f"_{name}_hi"),
-            F.first(pos - lo).alias(f"_{name}_frac"),
+            F.max(pos - lo).alias(f"_{name}_frac"),
         ]
     out = ranked.groupBy(*group_cols).agg(*aggs)
     cols = [F.col(c) for c in group_cols] + [F.col(count_col).cast("bigint")]
