@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.clock import duration_minutes, pickup_date
+from tripflow.functions.clock import duration_minutes, hour_of_day, pickup_date, time_band, weekday_name
 from tripflow.functions.keys import zone_key
 from tripflow.functions.rates import fare_per_mile, speed_mph
 from tripflow.operators.enrich import bounded_broadcast
@@ -202,3 +202,53 @@ def trip_rate_metrics(trips: DataFrame) -> DataFrame:
         fare_per_mile("fare_amount", "trip_distance").alias("ingreso_por_milla"),
         speed_mph("trip_distance", d).alias("velocidad_promedio_mph"),
     )
+
+
+# Limits beyond which a trip that passes the three rules is still implausible.
+IMPLAUSIBLE_LIMITS = {"max_mph": 100.0, "max_minutes": 1440.0, "max_miles": 500.0, "max_fare_per_mile": 100.0}
+
+
+def implausible_valid_trips(trips: DataFrame, limits: dict[str, float] | None = None, rules: dict[str, Column] | None = None) -> DataFrame:
+    """Valid trips that are still implausible, per vendor and reason, in one scan.
+
+    Reasons: ``zero_duration`` (positive distance in zero whole seconds), ``too_fast``
+    (above ``max_mph``), ``too_long`` (above ``max_minutes``), ``too_far`` (above
+    ``max_miles``) and ``extreme_fare_per_mile`` (above ``max_fare_per_mile``). A trip can
+    count under several reasons. One row per vendor and reason, zero counts included.
+    """
+    lim = {**IMPLAUSIBLE_LIMITS, **(limits or {})}
+    minutes = duration_minutes(PICKUP, "tpep_dropoff_datetime")
+    reasons = {
+        "zero_duration": minutes == 0,
+        "too_fast": speed_mph("trip_distance", minutes) > lim["max_mph"],
+        "too_long": minutes > lim["max_minutes"],
+        "too_far": F.col("trip_distance") > lim["max_miles"],
+        "extreme_fare_per_mile": fare_per_mile() > lim["max_fare_per_mile"],
+    }
+    per_vendor = keep_valid(trips, rules).groupBy("VendorID").agg(
+        _n().alias("valid_trips"), *[F.count_if(F.coalesce(c, F.lit(False))).alias(r) for r, c in reasons.items()]
+    )
+    long = per_vendor.unpivot(["VendorID", "valid_trips"], list(reasons), "reason", "trips")
+    return long.select("VendorID", "reason", "trips", "valid_trips", (F.col("trips") / F.col("valid_trips")).alias("share"))
+
+
+def tip_rate_by_band(trips: DataFrame, card_payment: int = 1, rules: dict[str, Column] | None = None) -> DataFrame:
+    """Card-paid valid trips per weekday and time band: trips, tip and fare totals, the
+    tip rate (tips over fares) and the mean per-trip tip share."""
+    card = keep_valid(trips, rules).where(F.col("payment_type") == card_payment)
+    labelled = card.select(
+        weekday_name(PICKUP).alias("dia_semana"),
+        time_band(hour_of_day(PICKUP)).alias("franja_horaria"),
+        "tip_amount",
+        "fare_amount",
+    )
+    per = labelled.groupBy("dia_semana", "franja_horaria").agg(
+        _n().alias("trips"),
+        F.sum("tip_amount").alias("tip_total"),
+        F.sum("fare_amount").alias("fare_total"),
+        F.avg(F.try_divide(F.col("tip_amount"), F.col("fare_amount"))).alias("mean_tip_share"),
+    )
+    return per.select(
+        "dia_semana", "franja_horaria", "trips", "tip_total", "fare_total",
+        F.try_divide(F.col("tip_total"), F.col("fare_total")).alias("tip_rate"), "mean_tip_share",
+    )

@@ -52,8 +52,10 @@ REFRESH_COLUMNS = (
 )
 
 
-def kpi_table_names(layout: Layout) -> list[str]:
-    """Qualified names of the demand table, then the zone table."""
+def kpi_table_names(layout: Layout | None = None) -> list[str]:
+    """Qualified names of the demand table, then the zone table (default layer names
+    when no layout is given)."""
+    layout = layout or Layout(root="")
     return [layout.qualified("refined", DEMAND_KPI), layout.qualified("refined", ZONE_KPI)]
 
 

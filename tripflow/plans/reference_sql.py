@@ -63,6 +63,8 @@ REPORT_SQL_FILES = {
     "quarantine_invalid_trips": "quarantined_trips.sql",
     "overwrite_table_twice": "vendor_one_trips.sql",
     "input_schema_check": "required_input_columns.sql",
+    "implausible_valid_trips": "implausible_valid_trips.sql",
+    "tip_rate_by_band": "card_tip_rate_by_band.sql",
     "streaming_raw_to_trusted": "trusted_trips.sql",
     "streaming_quality_counts": "trips_per_validity.sql",
     "streaming_run_summary": "run_counts_only.sql",

@@ -12,9 +12,10 @@ from tripflow.functions.clock import hour_of_day, time_band, weekday_name
 from tripflow.functions.clock import duration_minutes as _duration
 from tripflow.operators import audit, dedup, enrich, kpis, profiles, quality, schema_check, sketches
 from tripflow.operators.trusted import trusted_trips as _trusted
+from tripflow.plans.jobs import kpi_table_names
 from tripflow.sources.landing import Landing
 
-# Names of the two KPI tables a run produces, as listed in its summary.
+# Run name reported when the caller gives none.
 DEFAULT_RUN_NAME = "nyc_taxi_etl"
 
 
@@ -126,6 +127,16 @@ def passenger_count_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.passenger_count_distribution(_trips(spark, folder))
 
 
+def implausible_valid_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid trips beyond physical sense, per vendor and reason."""
+    return profiles.implausible_valid_trips(_trips(spark, folder))
+
+
+def tip_rate_by_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Card tips relative to fares per weekday and time band."""
+    return profiles.tip_rate_by_band(_trips(spark, folder))
+
+
 def deduplicate_trips(spark: SparkSession, folder: str) -> DataFrame:
     return dedup.deduplicate_trips(_trips(spark, folder))
 
@@ -140,10 +151,7 @@ def count_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, folder: str, run_name: str = DEFAULT_RUN_NAME) -> DataFrame:
     """Read, rejected and valid counts with the run name and the default KPI table names."""
-    from tripflow.plans.jobs import kpi_table_names
-    from tripflow.sources.tables import Layout
-
-    return audit.run_summary(_trips(spark, folder), run_name, kpi_table_names(Layout(root=folder)))
+    return audit.run_summary(_trips(spark, folder), run_name, kpi_table_names())
 
 
 def input_schema_check(spark: SparkSession, folder: str) -> DataFrame:
