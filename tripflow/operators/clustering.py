@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.clock import BAND_LABELS, hour_of_day, time_band
 from tripflow.operators.kpis import band_column_name
 from tripflow.operators.quality import keep_valid
+from tripflow.sources.storage import reliable_checkpoint
 
 log = logging.getLogger("tripflow")
 
@@ -50,7 +51,7 @@ def kmeans_assign(profiles: DataFrame, k: int = 4, max_rounds: int = 1000, featu
     clusters 0 to k-1. Rounds stop when no assignment changes. A cluster left without
     members keeps its center. With fewer than ``k`` profiles each is its own cluster.
     """
-    profiles = profiles.select("PULocationID", "trips", *features).checkpoint()
+    profiles = reliable_checkpoint(profiles.select("PULocationID", "trips", *features))
     seeds = profiles.orderBy(F.col("trips").desc(), F.col("PULocationID").asc()).limit(k).collect()
     centers = [[float(r[f]) for f in features] for r in seeds]
     if len(centers) < k:

@@ -20,6 +20,7 @@ from tripflow.operators.audit import side_by_side
 from tripflow.operators.enrich import bounded_broadcast
 from tripflow.operators.quality import keep_valid
 from tripflow.operators.quantiles import exact_median, exact_percentiles
+from tripflow.sources.storage import reliable_checkpoint
 
 PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
 
@@ -124,14 +125,18 @@ def fare_anomaly_scores(trips: DataFrame, model: PipelineModel | None = None, th
     A trip's score is its absolute residual over the median absolute residual of its pickup
     zone (a robust spread, estimated per zone with ``percentile_approx``); trips scoring
     above ``threshold`` are flagged as suspect meter readings.
+
+    Two passes: the first reduces the residuals to one spread per zone (checkpointed, then
+    broadcast after a size check); the second scores every trip against it.
     """
     features = model_features(trips)
     if model is None:
         model = fit(features, EXPECTED_FARE_MODEL)
     scored = model.transform(features).withColumn("_residual", F.col("fare_amount") - F.col("prediction"))
-    spread = bounded_broadcast(
+    spread = reliable_checkpoint(
         scored.groupBy("PULocationID").agg(F.percentile_approx(F.abs("_residual"), 0.5, 10_000).alias("_zone_mad"))
     )
+    spread = bounded_broadcast(spread)
     joined = scored.join(spread, scored["PULocationID"].eqNullSafe(spread["PULocationID"]), "left").drop(spread["PULocationID"])
     scale = F.greatest(F.col("_zone_mad"), F.lit(0.01))
     score = F.abs(F.col("_residual")) / scale

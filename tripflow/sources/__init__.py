@@ -10,7 +10,7 @@ from tripflow.sources.files import (
     scan_zones,
 )
 from tripflow.sources.landing import Landing
-from tripflow.sources.storage import fresh_folder, scratch_root
+from tripflow.sources.storage import fresh_folder, reliable_checkpoint, scratch_root
 from tripflow.sources.tables import (
     Layout,
     create_layers,
@@ -30,6 +30,7 @@ __all__ = [
     "fresh_folder",
     "overwrite_table",
     "read_json",
+    "reliable_checkpoint",
     "scan_csv",
     "scan_lookup",
     "scan_parquet",

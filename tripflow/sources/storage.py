@@ -32,3 +32,13 @@ def scratch_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the scratch root, one per call."""
     return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def reliable_checkpoint(df):
+    """Materialise ``df`` in the session's checkpoint folder and cut its lineage.
+
+    Used for small intermediate tables that several later steps read, so that they are
+    computed once and survive the loss of the executors that computed them.
+    """
+    scratch_root(df.sparkSession)
+    return df.checkpoint(eager=True)
