@@ -185,3 +185,32 @@ def test_schema_check_names_every_unusable_column(spark):
         require_input_columns(trips, zones)
     for name in ("tpep_pickup_datetime", "tpep_dropoff_datetime", "trip_distance", "PULocationID", "Zone"):
         assert name in str(err.value)
+
+
+def test_validity_matches_brute_force_on_random_rows(spark):
+    import datetime as dt
+    import random
+
+    rnd = random.Random(3)
+    base = dt.datetime(2023, 1, 15, 12, 0, 0)
+
+    def ts():
+        return None if rnd.random() < 0.1 else base + dt.timedelta(microseconds=rnd.randint(-3, 3) * 400_000)
+
+    def num():
+        return rnd.choice([None, float("nan"), 0.0, -0.0, -1.5, 0.01, 2.0])
+
+    rows = [(i, ts(), ts(), num(), num()) for i in range(400)]
+    df = spark.createDataFrame(
+        rows, "id int, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, trip_distance double, fare_amount double"
+    )
+
+    def valid(p, d, dist, fare):
+        if p is None or d is None or dist is None or fare is None:
+            return False
+        # NaN passes a "> 0" test in Spark, where NaN orders above every number
+        return p < d and (dist != dist or dist > 0) and (fare != fare or fare > 0)
+
+    got = {r.id: r.is_valid for r in quality.flag_valid(df).collect()}
+    assert got == {r[0]: valid(*r[1:]) for r in rows}
+    assert quality.keep_valid(df).count() == sum(got.values())

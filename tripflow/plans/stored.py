@@ -27,7 +27,7 @@ def fresh_layout(spark: SparkSession, purpose: str = "layers") -> Layout:
 def _ingested(spark: SparkSession, folder: str) -> tuple[Layout, DataFrame]:
     landing = Landing(folder)
     layout = fresh_layout(spark)
-    audit_row = jobs.ingest_raw(spark, landing.trips_path, landing.zones_path, layout)
+    audit_row = jobs.ingest_raw(spark, landing.trips_path, landing.zones_path(spark), layout)
     return layout, audit_row
 
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.sources.files import scan_lookup, scan_parquet, scan_zones
@@ -27,18 +27,20 @@ class Landing:
     def trips_path(self) -> str:
         return self.path("yellow_trips.parquet")
 
-    @property
-    def zones_path(self) -> str:
+    def zones_path(self, spark: SparkSession) -> str:
+        """``taxi_zones.csv`` when Spark can read it there, else ``taxi_zones.parquet``."""
         csv = self.path("taxi_zones.csv")
-        if "://" not in csv and os.path.exists(csv):
-            return csv
-        return self.path("taxi_zones.parquet")
+        try:
+            scan_zones(spark, csv)
+        except AnalysisException:
+            return self.path("taxi_zones.parquet")
+        return csv
 
     def trips(self, spark: SparkSession) -> DataFrame:
         return scan_parquet(spark, self.trips_path)
 
     def zones(self, spark: SparkSession) -> DataFrame:
-        return scan_zones(spark, self.zones_path)
+        return scan_zones(spark, self.zones_path(spark))
 
     def rate_codes(self, spark: SparkSession) -> DataFrame:
         return scan_lookup(spark, self.path("rate_codes.parquet"))
