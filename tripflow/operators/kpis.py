@@ -32,8 +32,13 @@ def demand_features(trusted: DataFrame, start: str = START, end: str = END) -> D
 
 
 def sort_demand(demand: DataFrame) -> DataFrame:
-    """Weekday name ascending (Friday first), trips descending, then band ascending."""
-    return demand.orderBy(F.col("dia_semana").asc(), F.col("total_viajes").desc(), F.col("franja_horaria").asc())
+    """Weekday name ascending (Friday first), trips descending, then band ascending.
+
+    The demand table has at most 7 x 6 rows, so it is moved to one partition and sorted
+    there: no range-sampling job, and a stored KPI table of one file.
+    """
+    order = [F.col("dia_semana").asc(), F.col("total_viajes").desc(), F.col("franja_horaria").asc()]
+    return demand.repartition(1).sortWithinPartitions(*order)
 
 
 def temporal_demand(trusted: DataFrame) -> DataFrame:
