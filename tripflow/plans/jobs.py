@@ -16,14 +16,14 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators.audit import RUN_REPORT_SCHEMA, count_each, execution_report, side_by_side, stage_audit
 from tripflow.operators.kpis import sort_demand, temporal_demand, top_zones, zone_efficiency
-from tripflow.operators.quality import quality_report, quarantine_rows, rejected_from_report
+from tripflow.operators.enrich import enrich_pickup_zone, standardize_columns
+from tripflow.operators.quality import FLAG, flag_valid, quality_report, quarantine_rows, rejected_from_report
 from tripflow.operators.schema_check import InputSchemaError, require_input_columns
-from tripflow.operators.trusted import trusted_trips
 from tripflow.sources.files import scan_parquet, scan_zones
 from tripflow.sources.tables import Layout, create_layers, overwrite_table, read_json, scan_table, write_json
 
@@ -39,6 +39,8 @@ DEMAND_KPI = "kpi1_demanda_temporal"
 ZONE_KPI = "kpi2_top_10_zonas_rentables"
 REPORT_FOLDER = "execution_report"
 
+QUALITY_REPORT_SCHEMA = "is_valid boolean, count bigint"
+
 STAGES = ("RAW_INGESTION", "TRUSTED_PROCESSING", "REFINED_KPIS", "EXECUTION_REPORT")
 
 REFRESH_COLUMNS = (
@@ -128,17 +130,29 @@ def store_quality_report(
 
 
 def build_trusted(spark: SparkSession, layout: Layout, rules: dict[str, Column] | None = None) -> DataFrame:
-    """Store the quality report and the trusted trips from the raw tables.
-
-    Two scans of the raw trips: the report reads only the four checked columns, the trusted
-    write reads all of them and filters in the scan. Invalid rows are counted, not stored.
-    Returns the stage audit row; discarded rows come from the stored report.
+    """Store the trusted trips and the quality report from the raw tables, in one scan.
+
+    Every raw row is flagged once; an observation on the flagged rows counts valid and
+    invalid rows while the valid ones are enriched and written, so the quality report
+    needs no second pass over the raw trips. (Spark applies metrics of a write once per
+    successful task, so retried tasks do not count twice.) The report is stored from those
+    counts, with a row only for a flag value that occurs. Invalid rows are counted, not
+    stored. Returns the stage audit row; discarded rows come from the stored report.
     """
     started = time.monotonic()
     raw = scan_table(spark, layout, "raw", RAW_TRIPS)
     zones = scan_table(spark, layout, "raw", RAW_ZONES)
-    report = store_quality_report(spark, raw, layout, rules)
-    overwrite_table(trusted_trips(raw, zones, rules), layout, "trusted", TRUSTED_TRIPS)
+    observed = Observation("trip_validity")
+    flagged = flag_valid(raw, rules).observe(
+        observed, F.count_if(F.col(FLAG)).alias("valid"), F.count_if(~F.col(FLAG)).alias("invalid")
+    )
+    valid = flagged.where(F.col(FLAG)).drop(FLAG)
+    overwrite_table(standardize_columns(enrich_pickup_zone(valid, zones)), layout, "trusted", TRUSTED_TRIPS)
+    counts = observed.get
+    rows = [(flag, counts[key]) for flag, key in ((False, "invalid"), (True, "valid")) if counts[key] > 0]
+    create_layers(spark, layout)
+    overwrite_table(spark.createDataFrame(rows, QUALITY_REPORT_SCHEMA), layout, "refined", QUALITY_REPORT)
+    report = scan_table(spark, layout, "refined", QUALITY_REPORT)
     written = scan_table(spark, layout, "trusted", TRUSTED_TRIPS)
     audit = stage_audit("TRUSTED_PROCESSING", raw, written, rejected_from_report(report), time.monotonic() - started)
     return _settle(spark, audit)
