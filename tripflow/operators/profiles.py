@@ -252,3 +252,21 @@ def tip_rate_by_band(trips: DataFrame, card_payment: int = 1, rules: dict[str, C
         "dia_semana", "franja_horaria", "trips", "tip_total", "fare_total",
         F.try_divide(F.col("tip_total"), F.col("fare_total")).alias("tip_rate"), "mean_tip_share",
     )
+
+
+def zone_pair_efficiency(trips: DataFrame, rules: dict[str, Column] | None = None) -> DataFrame:
+    """Per (pickup key, dropoff key) of valid trips: trips, mean fare per mile, mean speed.
+
+    Route-level companion of the zone KPI: means of per-trip ratios, a zero-second trip
+    skipped by the speed mean; NULL keys are values of their own.
+    """
+    minutes = duration_minutes(PICKUP, "tpep_dropoff_datetime")
+    rated = keep_valid(trips, rules).select(
+        "PULocationID",
+        "DOLocationID",
+        fare_per_mile().alias("_fpm"),
+        speed_mph("trip_distance", minutes).alias("_mph"),
+    )
+    return rated.groupBy("PULocationID", "DOLocationID").agg(
+        _n().alias("trips"), F.avg("_fpm").alias("ingreso_promedio_milla"), F.avg("_mph").alias("velocidad_promedio")
+    )

@@ -65,6 +65,7 @@ REPORT_SQL_FILES = {
     "input_schema_check": "required_input_columns.sql",
     "implausible_valid_trips": "implausible_valid_trips.sql",
     "tip_rate_by_band": "card_tip_rate_by_band.sql",
+    "zone_pair_efficiency": "zone_pair_efficiency.sql",
     "streaming_raw_to_trusted": "trusted_trips.sql",
     "streaming_quality_counts": "trips_per_validity.sql",
     "streaming_run_summary": "run_counts_only.sql",

@@ -202,6 +202,11 @@ def zone_revenue_summary(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.zone_revenue_summary(_trips(spark, folder))
 
 
+def zone_pair_efficiency(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean fare per mile and speed of valid trips per pickup-dropoff zone pair."""
+    return profiles.zone_pair_efficiency(_trips(spark, folder))
+
+
 def top_destinations_per_zone(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.top_destinations_per_zone(_trips(spark, folder))
 
