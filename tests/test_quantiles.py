@@ -36,3 +36,17 @@ def test_median_of_one_value_and_of_nothing(spark):
     assert exact_median(one, "v").first()["median"] == 4.0
     empty = spark.createDataFrame([], "v double")
     assert exact_median(empty, "v").count() == 0
+
+
+@pytest.mark.parametrize("groups", [[], ["g"]])
+def test_running_totals_match_cumulative_sums(spark, groups):
+    from tripflow.operators.quantiles import running_totals
+
+    rng = np.random.default_rng(8)
+    rows = [("a" if i % 3 else "b", int(k), int(c)) for i, (k, c) in enumerate(zip(rng.permutation(300), rng.integers(1, 50, 300)))]
+    df = spark.createDataFrame(rows, "g string, k bigint, c bigint")
+    got = {(r.g, r.k): (r._end, r._n) for r in running_totals(df, groups, "k", "c", partitions=7).collect()}
+    for g, k, _ in rows:
+        same = [r for r in rows if not groups or r[0] == g]
+        end = sum(c for _, kk, c in same if kk <= k)
+        assert got[(g, k)] == (end, sum(c for *_, c in same))

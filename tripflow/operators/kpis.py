@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.clock import BAND_LABELS, duration_minutes, hour_of_day, pickup_date, time_band, weekday_name
 from tripflow.functions.rates import fare_per_mile, speed_mph
-from tripflow.operators.quantiles import exact_percentiles
+from tripflow.operators.quantiles import exact_percentiles, running_totals
 
 START, END = "pickup_datetime", "dropoff_datetime"
 
@@ -163,11 +163,12 @@ def hourly_demand(trusted: DataFrame) -> DataFrame:
 def daily_running_total(trusted: DataFrame) -> DataFrame:
     """Trips per pickup date and the running total since the earliest date.
 
-    The running sum is a window over the per-date counts, one row per calendar day.
+    The per-date counts are summed with distributed prefix sums, not a single-task window.
     """
     daily = trusted.select(pickup_date(START).alias("pickup_date")).groupBy("pickup_date").agg(_trips().alias("total_viajes"))
-    running = Window.orderBy("pickup_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return daily.withColumn("running_total", F.sum("total_viajes").over(running).cast("bigint"))
+    return running_totals(daily, [], "pickup_date", "total_viajes").select(
+        "pickup_date", "total_viajes", F.col("_end").cast("bigint").alias("running_total")
+    )
 
 
 def borough_demand_share(trusted: DataFrame) -> DataFrame:

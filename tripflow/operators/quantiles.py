@@ -22,13 +22,25 @@ from pyspark.sql import functions as F
 
 
 
-def _ranked(df: DataFrame, group_cols: list[str], value_col: str, partitions: int | None) -> DataFrame:
-    counted = df.where(F.col(value_col).isNotNull()).groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_c"))
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = counted.repartitionByRange(n, *group_cols, value_col).withColumn("_part", F.spark_partition_id())
-    local = Window.partitionBy("_part", *group_cols).orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranged = ranged.withColumn("_local_end", F.sum("_c").over(local))
-    totals = ranged.groupBy("_part", *group_cols).agg(F.sum("_c").alias("_pt"))
+def running_totals(
+    counted: DataFrame,
+    group_cols: list[str],
+    order_col: str,
+    count_col: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Running totals of ``count_col`` in ``order_col`` order within each group, distributed.
+
+    ``counted`` holds one row per (group, order value). Adds ``_end`` (the total up to and
+    including the row) and ``_n`` (the group's total). Rows are range-partitioned by
+    (group, order value), summed within each partition, and shifted by the totals of the
+    partitions before them, so no group - and no ungrouped series - needs one task.
+    """
+    n = partitions or int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = counted.repartitionByRange(n, *group_cols, order_col).withColumn("_part", F.spark_partition_id())
+    local = Window.partitionBy("_part", *group_cols).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranged = ranged.withColumn("_local_end", F.sum(count_col).over(local))
+    totals = ranged.groupBy("_part", *group_cols).agg(F.sum(count_col).alias("_pt"))
     before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     renamed = {c: f"_k{i}" for i, c in enumerate(["_part", *group_cols])}
     offsets = totals.select(
@@ -40,14 +52,15 @@ def _ranked(df: DataFrame, group_cols: list[str], value_col: str, partitions: in
     for c, alias in renamed.items():
         match = F.col(c).eqNullSafe(F.col(alias))
         cond = match if cond is None else cond & match
-    joined = ranged.join(offsets, cond).select(
-        *group_cols,
-        value_col,
-        "_c",
-        (F.col("_offset") + F.col("_local_end")).alias("_end"),
-        "_n",
+    joined = ranged.join(offsets, cond)
+    return joined.select(
+        *counted.columns, (F.col("_offset") + F.col("_local_end")).alias("_end"), "_n"
     )
-    return joined.withColumn("_start", F.col("_end") - F.col("_c"))
+
+
+def _ranked(df: DataFrame, group_cols: list[str], value_col: str, partitions: int | None) -> DataFrame:
+    counted = df.where(F.col(value_col).isNotNull()).groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_c"))
+    return running_totals(counted, group_cols, value_col, "_c", partitions).withColumn("_start", F.col("_end") - F.col("_c"))
 
 
 def exact_percentiles(
