@@ -20,7 +20,7 @@ from tripflow.operators.audit import side_by_side
 from tripflow.operators.enrich import bounded_broadcast
 from tripflow.operators.quality import keep_valid
 from tripflow.operators.quantiles import exact_median, exact_percentiles
-from tripflow.sources.storage import reliable_checkpoint
+from tripflow.sources.storage import reliable_checkpoint, scratch_root
 
 PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
 
@@ -79,7 +79,13 @@ def _finite(spec: ModelSpec) -> Column:
 
 def fit(train: DataFrame, spec: ModelSpec, seed: int = 7) -> PipelineModel:
     """Gradient-boosted trees on ``spec.features``; rows with a NaN input are left out of
-    training, and scored like any other row afterwards."""
+    training, and scored like any other row afterwards.
+
+    Boosting checkpoints its intermediate predictions every ten rounds into the session's
+    checkpoint folder, so the lineage stays short and a lost executor costs at most ten
+    rounds of recomputation.
+    """
+    scratch_root(train.sparkSession)
     usable = train.where(_finite(spec)).select(*spec.features, spec.label)
     pipeline = Pipeline(
         stages=[
@@ -92,6 +98,7 @@ def fit(train: DataFrame, spec: ModelSpec, seed: int = 7) -> PipelineModel:
                 maxDepth=spec.max_depth,
                 maxBins=64,
                 lossType=spec.loss,
+                checkpointInterval=10,
                 seed=seed,
             ),
         ]
