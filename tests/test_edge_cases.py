@@ -171,6 +171,7 @@ def test_rejected_from_report_without_false_row_is_zero(spark):
 def test_schema_check_names_every_unusable_column(spark):
     from tripflow.operators.schema_check import InputSchemaError, input_schema_check, require_input_columns
 
+    # made-up files with wrong types and missing columns
     trips = spark.createDataFrame(
         [("2023-01-01", "2023-01-01", "1.0", 2.0, 3)],
         "tpep_pickup_datetime string, tpep_dropoff_datetime string, trip_distance string, fare_amount double, pulocationid int",
@@ -200,7 +201,7 @@ def test_validity_matches_brute_force_on_random_rows(spark):
     def num():
         return rnd.choice([None, float("nan"), 0.0, -0.0, -1.5, 0.01, 2.0])
 
-    rows = [(i, ts(), ts(), num(), num()) for i in range(400)]
+    rows = [(i, ts(), ts(), num(), num()) for i in range(400)]  # made-up trips
     df = spark.createDataFrame(
         rows, "id int, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, trip_distance double, fare_amount double"
     )
