@@ -19,7 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.operators.audit import RUN_REPORT_SCHEMA, count_each, execution_report, side_by_side, stage_audit
+from tripflow.operators.audit import RUN_REPORT_SCHEMA, count_each, execution_report, row_count, side_by_side, stage_audit
 from tripflow.operators.kpis import sort_demand, temporal_demand, top_zones, zone_efficiency
 from tripflow.operators.enrich import enrich_pickup_zone, standardize_columns
 from tripflow.operators.quality import FLAG, flag_valid, quality_report, quarantine_rows, rejected_from_report
@@ -102,22 +102,31 @@ def ingest_raw(
 
     Nothing is filtered, cast, trimmed or deduplicated. The files' schemas are checked
     first, and a missing or unusable column stops the stage before anything is written.
-    Both tables are replaced whole on every attempt, so a retry never appends. Returns the
+    Both tables are replaced whole on every attempt, so a retry never appends. Rows read
+    are counted by an observation on the write itself, not by another scan. Returns the
     stage audit row.
     """
     started = time.monotonic()
 
-    def load() -> DataFrame:
+    def load() -> int:
         trips, zones = scan_parquet(spark, trips_path), scan_zones(spark, zones_path)
         require_input_columns(trips, zones)
         create_layers(spark, layout)
-        overwrite_table(trips, layout, "raw", RAW_TRIPS)
+        read = Observation("raw_trip_rows")
+        overwrite_table(trips.observe(read, F.count(F.lit(1)).alias("rows")), layout, "raw", RAW_TRIPS)
         overwrite_table(zones, layout, "raw", RAW_ZONES)
-        return trips
-
-    trips = with_retries(load, attempts, wait_seconds)
-    written = scan_table(spark, layout, "raw", RAW_TRIPS)
-    return _settle(spark, stage_audit("RAW_INGESTION", trips, written, None, time.monotonic() - started))
+        return read.get["rows"]
+
+    read_rows = with_retries(load, attempts, wait_seconds)
+    written = row_count(scan_table(spark, layout, "raw", RAW_TRIPS), "registros_escritos")
+    audit = written.select(
+        F.lit("RAW_INGESTION").alias("stage"),
+        F.lit(time.monotonic() - started).cast("double").alias("tiempo_segundos"),
+        F.lit(read_rows).cast("bigint").alias("registros_leidos"),
+        "registros_escritos",
+        F.lit(0).cast("bigint").alias("descartados"),
+    )
+    return _settle(spark, audit)
 
 
 def store_quality_report(
