@@ -120,7 +120,7 @@ def train_toxicity(
     )
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("rank", "label", "text")
     features = rows.mapInArrow(_features, "rank long, label int, features binary")
-    return features.coalesce(1).mapInArrow(_train, "bucket long, weight double")
+    return features.repartition(1).mapInArrow(_train, "bucket long, weight double")
 
 
 def score_toxicity(documents: DataFrame, model: DataFrame) -> DataFrame:
