@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.llm.byte_pairs import encode_texts
+from tripflow.llm.mixture import mix_sources
 from tripflow.llm.near_duplicates import near_duplicate_groups
+from tripflow.llm.passages import remove_passages
 from tripflow.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
 from tripflow.sources.storage import fresh_folder
 
@@ -25,9 +28,29 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
+def cut_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut passages that an earlier document has; n_chars follows the text."""
+    return remove_passages(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+
+
+def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Take each document as often as its source's target weight asks."""
+    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
+    repeats = F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))
+    return docs.join(copies, "doc_id").withColumn("copy", repeats).select(docs.columns)
+
+
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Encode every text as token ids."""
+    return encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
 STAGES = [
     ("toxicity", drop_toxic),
     ("near duplicates", drop_near_duplicates),
+    ("repeated passages", cut_passages),
+    ("source mixture", mix_to_weights),
+    ("token ids", encode),
 ]
 
 

@@ -279,6 +279,25 @@ def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
 
+def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pairs = zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist())
+        kept = [kept_bytes(text, spans).decode("utf-8", "ignore") for text, spans in pairs]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(kept, pa.string())], ["doc_id", "text"])
+
+
+def remove_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``documents`` with ``text`` cut by the spans of ``shared_passages``; other columns stay.
+
+    Part of a character left by a cut is dropped too. A null text becomes empty, and rows
+    with a null doc_id stay as they are. doc_id must not repeat.
+    """
+    found = shared_passages(documents.where("doc_id is not null"), length)
+    cut = found.mapInArrow(_cut_texts, "doc_id long, text string")
+    others = documents.drop("text").join(cut, "doc_id").select(documents.columns)
+    return others.union(documents.where("doc_id is null"))
+
+
 def removed_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document when passages of 50 bytes seen earlier are removed."""
     found = shared_passages(spark.read.parquet(f"{folder}/documents.parquet"))
