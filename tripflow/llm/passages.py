@@ -22,29 +22,40 @@ from tripflow.llm.text import prefix_codes, span_hashes, text_blocks, text_buffe
 
 LENGTH = 50
 GRAM = 16
-SORTED_BYTES = 1 << 20
+SORTED_BYTES = 1 << 19
 PACKED = "bucket int, docs binary, keys binary, starts binary, counts binary, texts binary"
 
 
-def least_grams(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts of all ``length``-byte strings within a text, and each one's smallest gram hash."""
+def gram_runs(
+    data: np.ndarray, offsets: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All ``length``-byte strings within the texts, in runs that share their smallest gram.
+
+    Gives each run's first start, its number of strings, the gram's hash and the text's index.
+    """
     n = len(data) - GRAM + 1
-    if n < length - GRAM + 1:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    strings = np.maximum(np.diff(offsets) - length + 1, 0)
+    if not strings.any():
+        none = np.zeros(0, np.int64)
+        return none, none, none.astype(np.uint64), none
     at = np.arange(n)
     least, span, width = span_hashes(prefix_codes(data), at, at + GRAM), 1, length - GRAM + 1
     while span < width:
         step = min(span, width - span)
         least = np.minimum(least[:-step], least[step:])
         span += step
-    inside = np.ones(len(least) + 1, bool)
-    ends = offsets[1:]
-    crossing = np.zeros(len(data) + 2, np.int64)
-    np.add.at(crossing, np.maximum(np.maximum(ends - length + 1, offsets[:-1]), 0), 1)
-    np.add.at(crossing, ends, -1)
-    inside = np.cumsum(crossing)[: len(least)] == 0
-    starts = np.flatnonzero(inside)
-    return starts, least[starts]
+    head = np.concatenate([[True], least[1:] != least[:-1], [True]])
+    texts = np.flatnonzero(strings)
+    first, last = offsets[texts], offsets[texts] + strings[texts]
+    head[first] = head[last] = True
+    inside = np.zeros(len(head), np.int8)
+    inside[first] += 1
+    inside[last[last < len(head)]] -= 1
+    starts = np.flatnonzero(head)
+    counts = np.diff(starts, append=len(least))
+    kept = np.cumsum(inside[starts]) > 0
+    starts, counts = starts[kept], counts[kept]
+    return starts, counts, least[starts], np.searchsorted(offsets, starts, "right") - 1
 
 
 def _pack(array: np.ndarray) -> bytes:
@@ -83,9 +94,9 @@ def _mixed(values: np.ndarray, buckets: int) -> np.ndarray:
     return ((values.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)).astype(np.int64) % buckets
 
 
-def _runs(starts: np.ndarray, keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First index and size of every run of successive strings under one gram."""
-    breaks = (np.diff(starts) != 1) | (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1])
+def _runs(starts: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First index and size of every run of successive starts with one owner."""
+    breaks = (np.diff(starts) != 1) | (owners[1:] != owners[:-1])
     first = np.flatnonzero(np.concatenate([[len(starts) > 0], breaks])) if len(starts) else starts
     return first, np.diff(first, append=len(starts))
 
@@ -113,10 +124,8 @@ def shared_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         for block in text_blocks(batches):
             block = block.filter(block.column("doc_id").is_valid())
             data, offsets = text_buffer(block.column("text"))
-            starts, keys = least_grams(data, offsets, length)
-            docs = block.column("doc_id").to_numpy()[np.searchsorted(offsets, starts, "right") - 1]
-            first, _ = _runs(starts, keys, docs)
-            keys, docs = keys[first], docs[first]
+            _, _, keys, text = gram_runs(data, offsets, length)
+            docs = block.column("doc_id").to_numpy()[text]
             order = np.lexsort((docs, keys))
             keys, docs = keys[order], docs[order]
             new = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (docs[1:] != docs[:-1])])[: len(keys)])
@@ -155,13 +164,9 @@ def shared_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         batches = texts.filter(texts["doc_id"].is_valid()).to_batches() if len(docs) else []
         for block in text_blocks(iter(batches)):
             data, offsets = text_buffer(block.column("text"))
-            starts, found = least_grams(data, offsets, length)
-            at = np.minimum(np.searchsorted(known, found), len(known) - 1)
-            hit = known[at] == found
-            starts, found = starts[hit], found[hit]
-            text = np.searchsorted(offsets, starts, "right") - 1
-            first, counts = _runs(starts, found, text)
-            where, found, text = starts[first], found[first], text[first]
+            runs = gram_runs(data, offsets, length)
+            hit = known[np.minimum(np.searchsorted(known, runs[2]), len(known) - 1)] == runs[2]
+            where, counts, found, text = (x[hit] for x in runs)
             owners = block.column("doc_id").to_numpy()[text]
             same = span_hashes(prefix_codes(data), where, where + counts + length - 1)
             order = np.lexsort((owners, same))
@@ -186,7 +191,7 @@ def shared_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         data = np.frombuffer(b"".join(zstandard.decompress(x["texts"]) for x in sent), np.uint8)
         sizes = counts + length - 1
         where = np.cumsum(sizes) - sizes
-        found = [compare(data, where[part], docs[part], starts[part], counts[part]) for part in portions(keys, sizes)]
+        found = [compare(data, where[part], keys[part], docs[part], starts[part], counts[part]) for part in portions(keys, sizes)]
         if found:
             docs, starts, counts = (np.concatenate(x) for x in zip(*found))
             out += _rows(owner_bucket(docs), docs, np.zeros(len(docs), np.uint8), starts, counts)
@@ -201,7 +206,7 @@ def shared_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
             portion = portion[np.maximum.accumulate(np.where(head, np.arange(len(head)), 0))]
             yield from np.split(order, np.flatnonzero(np.diff(portion)) + 1)
 
-    def compare(data, where, docs, starts, counts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def compare(data, where, keys, docs, starts, counts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Runs (doc, start, count) of strings that a smaller document has, among some stretches."""
         sizes = counts + length - 1
         text = gather(data, where, sizes)
@@ -212,8 +217,12 @@ def shared_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         leader = np.empty(len(order), np.int64)
         leader[order] = order[np.maximum.accumulate(np.where(head, np.arange(len(head)), 0))]
         later = docs > docs[leader]
+        # Of equal stretches only the smallest document's is sorted, and none that has its gram alone.
         lead = np.flatnonzero(~later)
-        # Of equal stretches only the smallest document's is sorted.
+        _, gram, sharing = np.unique(keys[lead], return_inverse=True, return_counts=True)
+        lead = lead[sharing[gram] > 1]
+        if not len(lead):
+            return docs[later], starts[later], counts[later]
         text = gather(text, at[lead], sizes[lead])
         at = np.cumsum(sizes[lead]) - sizes[lead]
         owner = np.repeat(np.arange(len(lead)), counts[lead])
@@ -228,7 +237,7 @@ def shared_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         least = np.repeat(np.minimum.reduceat(whose, first), np.diff(first, append=len(string)))
         removed = np.sort(index[least < whose])
         begins = starts[lead][owner[removed]] + step[removed]
-        head, spans = _runs(begins, owner[removed], owner[removed])
+        head, spans = _runs(begins, owner[removed])
         return (
             np.concatenate([docs[later], docs[lead][owner[removed]][head]]),
             np.concatenate([starts[later], begins[head]]),
