@@ -8,13 +8,15 @@ Only stretches of text under such grams are compared, by suffix arrays of the di
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tripflow.llm.pieces import gather
 from tripflow.llm.suffix_arrays import repeated_strings
@@ -101,11 +103,17 @@ def _runs(starts: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return first, np.diff(first, append=len(starts))
 
 
-def shared_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
-    """(doc_id, text, spans) of all documents; spans has the byte ranges to remove.
+def shared_passages(
+    documents: DataFrame,
+    finish: Callable[[bytes, np.ndarray], tuple],
+    columns: str,
+    length: int = LENGTH,
+) -> DataFrame:
+    """doc_id and ``finish(text, spans)`` of all documents; spans has the byte ranges to remove.
 
-    ``text`` is binary, UTF-8, and ``spans`` holds pairs of 64-bit (start, end), ascending and
-    apart. A byte is in a span if it lies in a string of ``length`` bytes that also starts in a
+    ``text`` is UTF-8 and ``spans`` holds rows of (start, end), ascending and apart. ``finish``
+    runs where the spans are found, so no second Python process handles the texts; ``columns``
+    declares what it returns. A byte is in a span if it lies in a string of ``length`` bytes that also starts in a
     document with a smaller doc_id. Strings never cross documents and are judged on the texts
     as given. A null text is empty. Rows with a null doc_id take no part and have no spans; rows
     that repeat a doc_id are distinct texts of one document. Other columns are ignored.
@@ -114,6 +122,7 @@ def shared_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     passage that a third of all documents share costs its task one stretch per block.
     """
     buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    schema = to_arrow_schema(StructType.fromDDL(f"doc_id long, {columns}"))
     dealt = F.coalesce(F.pmod(F.col("doc_id") * F.lit(0x9E3779B1), F.lit(buckets)), F.lit(0)).cast("int")
 
     def owner_bucket(docs: np.ndarray) -> np.ndarray:
@@ -257,59 +266,49 @@ def shared_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
             reach = np.maximum.accumulate(ends[a:b])
             first = np.flatnonzero(np.concatenate([[True], starts[a:b][1:] > reach[:-1]])[: b - a])
             last = np.append(first[1:], b - a) - 1 if b > a else first
-            spans.append(np.stack([starts[a:b][first], reach[last]], axis=1).astype("<i8").tobytes())
-        return pa.table([texts["doc_id"], texts["text"], pa.array(spans, pa.binary())], ["doc_id", "text", "spans"])
+            spans.append(np.stack([starts[a:b][first], reach[last]], axis=1))
+        finished = [finish(text.as_buffer().to_pybytes(), x) for text, x in zip(texts["text"], spans)]
+        values = [texts["doc_id"], *([pa.array(x) for x in zip(*finished)] or [pa.nulls(0)] * (len(schema) - 1))]
+        return pa.table([x.cast(kind) for x, kind in zip(values, schema.types)], schema.names)
 
     texts = documents.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
     dealt_texts = texts.withColumn("bucket", dealt).groupBy("bucket")
     answers = texts.mapInArrow(ask, PACKED).groupBy("bucket").applyInArrow(answer, PACKED)
     stretches = dealt_texts.cogroup(answers.groupBy("bucket")).applyInArrow(stretch, PACKED)
     found = stretches.groupBy("bucket").applyInArrow(settle, PACKED)
-    return dealt_texts.cogroup(found.groupBy("bucket")).applyInArrow(cut, "doc_id long, text binary, spans binary")
+    return dealt_texts.cogroup(found.groupBy("bucket")).applyInArrow(cut, f"doc_id long, {columns}")
 
 
-def kept_bytes(text: bytes, spans: bytes) -> bytes:
+def kept_bytes(text: bytes, spans: np.ndarray) -> bytes:
     """``text`` without the bytes in ``spans``."""
-    ends = np.frombuffer(spans, "<i8").tolist()
+    ends = spans.ravel().tolist()
     return b"".join(text[a:b] for a, b in zip([0, *ends[1::2]], [*ends[::2], len(text)]))
 
 
-def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts, spans = batch.column("text").to_pylist(), batch.column("spans").to_pylist()
-        kept = [kept_bytes(text, x) for text, x in zip(texts, spans)]
-        columns = [
-            batch.column("doc_id"),
-            pa.array([len(x) for x in texts], pa.int64()),
-            pa.array([len(x) - len(y) for x, y in zip(texts, kept)], pa.int64()),
-            pa.array([len(x) // 16 for x in spans], pa.int64()),
-            pa.array([hashlib.sha256(x).hexdigest() for x in kept], pa.string()),
-        ]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
-
-
-def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        pairs = zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist())
-        kept = [kept_bytes(text, spans).decode("utf-8", "ignore") for text, spans in pairs]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(kept, pa.string())], ["doc_id", "text"])
-
-
 def remove_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """``documents`` with ``text`` cut by the spans of ``shared_passages``; other columns stay.
 
     Part of a character left by a cut is dropped too. A null text becomes empty, and rows
     with a null doc_id stay as they are. doc_id must not repeat.
     """
-    found = shared_passages(documents.where("doc_id is not null"), length)
-    cut = found.mapInArrow(_cut_texts, "doc_id long, text string")
+
+    def finish(text: bytes, spans: np.ndarray) -> tuple:
+        return (kept_bytes(text, spans).decode("utf-8", "ignore"),)
+
+    cut = shared_passages(documents.where("doc_id is not null"), finish, "text string", length)
     others = documents.drop("text").join(cut, "doc_id").select(documents.columns)
     return others.union(documents.where("doc_id is null"))
 
 
 def removed_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document when passages of 50 bytes seen earlier are removed."""
-    found = shared_passages(spark.read.parquet(f"{folder}/documents.parquet"))
-    return found.mapInArrow(
-        _digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+
+    def finish(text: bytes, spans: np.ndarray) -> tuple:
+        kept = kept_bytes(text, spans)
+        return len(text), len(text) - len(kept), len(spans), hashlib.sha256(kept).hexdigest()
+
+    return shared_passages(
+        spark.read.parquet(f"{folder}/documents.parquet"),
+        finish,
+        "n_bytes long, n_removed long, n_spans long, kept_sha256 string",
     )
