@@ -22,7 +22,7 @@ from tripflow.llm.pieces import distinct_pieces, gather, piece_offsets
 from tripflow.llm.text import text_blocks, text_buffer
 
 NO_RANK = np.iinfo(np.int64).max
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 
 def read_ranks(path: str) -> list[tuple[bytes, int]]:

@@ -25,8 +25,8 @@ from tripflow.sources.storage import fresh_folder
 
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 20
-ENCODING_BYTES = 8 << 20
-KNOWN_PIECES = 400_000
+ENCODING_BYTES = 4 << 20
+KNOWN_PIECES = 300_000
 
 CHUNK_COLUMNS = (
     "part long, chunk long, start long, n_ids long, doc_ids array<long>, lengths array<long>, "
