@@ -8,6 +8,7 @@ start, doc_ids, lengths) let a reader fetch any document or range of ids without
 
 from __future__ import annotations
 
+import functools
 import os
 from collections.abc import Iterator
 
@@ -26,7 +27,7 @@ from tripflow.sources.storage import fresh_folder
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 20
 ENCODING_BYTES = 4 << 20
-KNOWN_PIECES = 300_000
+KNOWN_PIECES = 600_000
 
 CHUNK_COLUMNS = (
     "part long, chunk long, start long, n_ids long, doc_ids array<long>, lengths array<long>, "
@@ -98,6 +99,12 @@ class PieceEncoder:
         return gather(self.pool, self.bounds[rows], lengths), np.diff(total[before])
 
 
+@functools.cache
+def piece_encoder(definition: str) -> PieceEncoder:
+    """One encoder for each Python process, so that later tasks find its pieces known."""
+    return PieceEncoder(definition)
+
+
 def _chunk(part: int, number: int, start: int, docs: list, lengths: list, ids: list) -> pa.RecordBatch:
     ids = np.concatenate(ids)
     values = [[part], [number], [start], [len(ids)], [docs], [lengths], [to_planes(ids)]]
@@ -117,7 +124,7 @@ def write_token_ids(documents: DataFrame, path: str, tokenizer_file: str, end_id
         definition = documents.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = PieceEncoder(definition.value), TaskContext.get().partitionId()
+        encoder, part = piece_encoder(definition.value), TaskContext.get().partitionId()
         number = start = 0
         docs, lengths, ids = [], [], []
         for block in text_blocks(batches, limit=ENCODING_BYTES):
