@@ -81,7 +81,7 @@ def test_resume_after_stop_equals_clean_run(spark, landed, scratch, stopped_afte
     clean = jobs.refresh_all(spark, trips_path, csv, Layout(root=f"{scratch}/clean")).first()
     layout = Layout(root=f"{scratch}/stopped")
     jobs.refresh_all(spark, trips_path, csv, layout, until=stopped_after)
-    assert jobs.completed_stages(spark, layout, f"{trips_path}|{csv}")[-1] == stopped_after
+    assert jobs.completed_stages(spark, layout, jobs.landed_source(spark, trips_path, csv))[-1] == stopped_after
     # the next stage stopped inside its first write, leaving a few stray rows behind
     stray = spark.range(3).select(F.lit("stray").alias("dia_semana"))
     interrupted = {
@@ -95,14 +95,14 @@ def test_resume_after_stop_equals_clean_run(spark, landed, scratch, stopped_afte
         stray.write.mode("overwrite").parquet(interrupted)
     resumed = jobs.refresh_all(spark, trips_path, csv, layout, resume=True).first()
     assert resumed == clean
-    assert jobs.completed_stages(spark, layout, f"{trips_path}|{csv}") == list(jobs.STAGES)
+    assert jobs.completed_stages(spark, layout, jobs.landed_source(spark, trips_path, csv)) == list(jobs.STAGES)
 
 
 def test_rerunning_a_stage_invalidates_later_ones(spark, landed, scratch):
     trips_path, csv, _ = landed
     layout = Layout(root=f"{scratch}/layers")
     jobs.refresh_all(spark, trips_path, csv, layout)
-    source = f"{trips_path}|{csv}"
+    source = jobs.landed_source(spark, trips_path, csv)
     jobs.refresh_all(spark, trips_path, csv, layout, until="RAW_INGESTION")
     assert jobs.completed_stages(spark, layout, source) == ["RAW_INGESTION"]
 
@@ -155,3 +155,32 @@ def test_stored_reports_read_back(spark, data_root):
     report = stored.execution_report(spark, folder).first()
     assert report.status == "SUCCESS"
     assert report.metrics["1_registros_crudos_leidos"] == raw.registros_leidos
+
+
+@pytest.mark.parametrize("stage", ["RAW_INGESTION", "TRUSTED_PROCESSING"])
+def test_resume_distrusts_a_stage_that_was_running_again(spark, landed, scratch, monkeypatch, stage):
+    trips_path, csv, _ = landed
+    layout = Layout(root=f"{scratch}/again", raw="raw_again", trusted="trusted_again", refined="refined_again")
+    clean = jobs.refresh_all(spark, trips_path, csv, layout).first()
+    table = {"RAW_INGESTION": ("raw", jobs.RAW_TRIPS), "TRUSTED_PROCESSING": ("trusted", jobs.TRUSTED_TRIPS)}[stage]
+
+    def stop(*args, **kwargs):
+        few = spark.createDataFrame(scan_table(spark, layout, *table).limit(5).collect(), scan_table(spark, layout, *table).schema)
+        overwrite_table(few, layout, *table)
+        raise RuntimeError("stopped inside the write")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs, {"RAW_INGESTION": "ingest_raw", "TRUSTED_PROCESSING": "build_trusted"}[stage], stop)
+        with pytest.raises(RuntimeError):
+            jobs.refresh_all(spark, trips_path, csv, layout)
+    assert jobs.refresh_all(spark, trips_path, csv, layout, resume=True).first() == clean
+    assert jobs.refresh_all(spark, trips_path, csv, layout, resume=True, until=stage) is None
+
+
+def test_stored_reports_leave_live_tables_alone(spark, landed, data_root, scratch):
+    trips_path, csv, _ = landed
+    layout = Layout(root=f"{scratch}/live")
+    before = jobs.refresh_all(spark, trips_path, csv, layout).first()
+    for report in (stored.overwrite_table_twice, stored.trusted_processing, stored.refined_kpis):
+        report(spark, f"{data_root}/sf0.001").count()
+    assert jobs.refresh_summary(spark, layout).first() == before

@@ -9,6 +9,7 @@ the k centers travel to the driver between rounds.
 
 from __future__ import annotations
 
+import itertools
 import logging
 
 from pyspark.sql import Column, DataFrame, Window
@@ -44,7 +45,7 @@ def nearest_center(centers: list[list[float]], features=SHARE_COLUMNS) -> Column
     return (F.array_position(arr, F.array_min(arr)) - 1).cast("int")
 
 
-def kmeans_assign(profiles: DataFrame, k: int = 4, max_rounds: int = 1000, features=SHARE_COLUMNS) -> DataFrame:
+def kmeans_assign(profiles: DataFrame, k: int = 4, features=SHARE_COLUMNS) -> DataFrame:
     """Lloyd's k-means from the ``k`` busiest profiles; one row per key with its ``cluster``.
 
     Initial centers are the profiles of the keys with most trips (ties: smaller key), as
@@ -58,7 +59,7 @@ def kmeans_assign(profiles: DataFrame, k: int = 4, max_rounds: int = 1000, featu
         order = Window.orderBy(F.col("trips").desc(), F.col("PULocationID").asc())
         return profiles.select("PULocationID", (F.row_number().over(order) - 1).cast("int").alias("cluster"))
     assignment = nearest_center(centers, features)
-    for round_no in range(1, max_rounds + 1):
+    for round_no in itertools.count(1):
         means = (
             profiles.withColumn("_cluster", assignment)
             .groupBy("_cluster")
@@ -74,8 +75,6 @@ def kmeans_assign(profiles: DataFrame, k: int = 4, max_rounds: int = 1000, featu
         if changed == 0:
             log.info("k-means settled after %d rounds", round_no)
             break
-    else:
-        log.warning("k-means stopped after %d rounds without settling", max_rounds)
     return profiles.select("PULocationID", assignment.alias("cluster"))
 
 

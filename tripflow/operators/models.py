@@ -68,25 +68,28 @@ def split_by_week(features: DataFrame, test_start: str = TEST_START, test_end: s
     return train, test
 
 
-def _finite(spec: ModelSpec) -> Column:
-    cols = [spec.label, *spec.features]
-    checks = [~F.isnan(F.col(c).cast("double")) for c in cols]
-    out = checks[0]
-    for c in checks[1:]:
-        out = out & c
-    return out
+def _without_nan(rows: DataFrame, spec: ModelSpec) -> DataFrame:
+    """NaN features read as -1, a value no valid trip has, so trees can split on them."""
+    return rows.withColumns({c: F.nanvl(F.col(c).cast("double"), F.lit(-1.0)) for c in spec.features})
+
+
+def predict(model: PipelineModel, rows: DataFrame, spec: ModelSpec) -> DataFrame:
+    """Add ``prediction``; the rows' own columns stay as they are."""
+    given = {f"_given_{c}": F.col(c) for c in spec.features}
+    scored = model.transform(_without_nan(rows.withColumns(given), spec))
+    return scored.withColumns({c: F.col(f"_given_{c}") for c in spec.features}).drop(*given)
 
 
 def fit(train: DataFrame, spec: ModelSpec, seed: int = 7) -> PipelineModel:
-    """Gradient-boosted trees on ``spec.features``; rows with a NaN input are left out of
-    training, and scored like any other row afterwards.
+    """Gradient-boosted trees on ``spec.features``; a NaN feature counts as a value of its
+    own. Only rows whose label is NaN are left out, since nothing can be learned from them.
 
     Boosting checkpoints its intermediate predictions every ten rounds into the session's
     checkpoint folder, so the lineage stays short and a lost executor costs at most ten
     rounds of recomputation.
     """
     scratch_root(train.sparkSession)
-    usable = train.where(_finite(spec)).select(*spec.features, spec.label)
+    usable = _without_nan(train.where(~F.isnan(spec.label)), spec).select(*spec.features, spec.label)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(spec.features), outputCol="_features", handleInvalid="keep"),
@@ -110,7 +113,7 @@ def holdout_errors(model: PipelineModel, train: DataFrame, test: DataFrame, spec
     """One row: test rows, median absolute error of the training median, and of the model."""
     train_median = exact_median(train.where(~F.isnan(spec.label)), spec.label, "m").first()["m"]
     baseline = test.select(F.lit(0).alias("_g"), F.abs(F.col(spec.label) - F.lit(train_median)).alias("_err"))
-    modelled = model.transform(test).select(F.lit(0).alias("_g"), F.abs(F.col(spec.label) - F.col("prediction")).alias("_err"))
+    modelled = predict(model, test, spec).select(F.lit(0).alias("_g"), F.abs(F.col(spec.label) - F.col("prediction")).alias("_err"))
     base = exact_percentiles(baseline, ["_g"], "_err", {"baseline_mae": 0.5}, "test_rows")
     fitted = exact_percentiles(modelled, ["_g"], "_err", {"model_mae": 0.5}, "_scored")
     return side_by_side(base.select("test_rows", "baseline_mae"), fitted.select("model_mae"))
@@ -139,7 +142,7 @@ def fare_anomaly_scores(trips: DataFrame, model: PipelineModel | None = None, th
     features = model_features(trips)
     if model is None:
         model = fit(features, EXPECTED_FARE_MODEL)
-    scored = model.transform(features).withColumn("_residual", F.col("fare_amount") - F.col("prediction"))
+    scored = predict(model, features, EXPECTED_FARE_MODEL).withColumn("_residual", F.col("fare_amount") - F.col("prediction"))
     spread = reliable_checkpoint(
         scored.groupBy("PULocationID").agg(F.percentile_approx(F.abs("_residual"), 0.5, 10_000).alias("_zone_mad"))
     )

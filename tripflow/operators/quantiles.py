@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
+from tripflow.sources.storage import reliable_checkpoint
 
 def running_totals(
     counted: DataFrame,
@@ -37,7 +37,10 @@ def running_totals(
     partitions before them, so no group - and no ungrouped series - needs one task.
     """
     n = partitions or int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = counted.repartitionByRange(n, *group_cols, order_col).withColumn("_part", F.spark_partition_id())
+    # Stored, because both uses below must see the same rows in the same partition.
+    ranged = reliable_checkpoint(
+        counted.repartitionByRange(n, *group_cols, order_col).withColumn("_part", F.spark_partition_id())
+    )
     local = Window.partitionBy("_part", *group_cols).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranged = ranged.withColumn("_local_end", F.sum(count_col).over(local))
     totals = ranged.groupBy("_part", *group_cols).agg(F.sum(count_col).alias("_pt"))

@@ -54,6 +54,10 @@ REFRESH_COLUMNS = (
 )
 
 
+# Run name reported when the caller gives none.
+RUN_NAME = "taxi_refresh"
+
+
 def kpi_table_names(layout: Layout | None = None) -> list[str]:
     """Qualified names of the demand table, then the zone table (default layer names
     when no layout is given)."""
@@ -237,6 +241,14 @@ def _write_marker(spark: SparkSession, layout: Layout, stage: str, upstream: str
     return marker
 
 
+def landed_source(spark: SparkSession, *paths: str) -> str:
+    """Names the landed inputs by path, size and time of change, so that a new delivery is seen."""
+    files = spark.read.format("binaryFile").load(list(paths))
+    state = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    row = files.agg(F.count("*").alias("files"), F.sum(state).alias("state")).first()
+    return f"{'|'.join(paths)}|{row['files']}|{row['state']}"
+
+
 def completed_stages(spark: SparkSession, layout: Layout, source: str) -> list[str]:
     """Stages whose markers form an unbroken chain from ``source`` (the landed inputs)."""
     done, upstream = [], source
@@ -254,7 +266,7 @@ def refresh_all(
     trips_path: str,
     zones_path: str,
     layout: Layout,
-    run_name: str = "nyc_taxi_etl",
+    run_name: str = RUN_NAME,
     resume: bool = False,
     k: int = 10,
     attempts: int = 3,
@@ -268,7 +280,7 @@ def refresh_all(
     last stage to run (all by default). Returns :func:`refresh_summary` read back from the
     tables once the last stage has run, else None.
     """
-    source = f"{trips_path}|{zones_path}"
+    source = landed_source(spark, trips_path, zones_path)
     done = completed_stages(spark, layout, source) if resume else []
     actions = {
         "RAW_INGESTION": lambda: ingest_raw(spark, trips_path, zones_path, layout, attempts, wait_seconds),
@@ -281,7 +293,11 @@ def refresh_all(
         if stage in done:
             upstream = read_marker(spark, layout, stage)["marker"]
             log.info("stage %s already done; skipped", stage)
+            if stage == until:
+                return None
             continue
+        # A marker without a predecessor: until the stage is done, neither it nor a later one counts.
+        _write_marker(spark, layout, stage, "started")
         actions[stage]()
         upstream = _write_marker(spark, layout, stage, upstream)
         if stage == until:

@@ -12,11 +12,9 @@ from tripflow.functions.clock import hour_of_day, time_band, weekday_name
 from tripflow.functions.clock import duration_minutes as _duration
 from tripflow.operators import audit, dedup, enrich, kpis, profiles, quality, schema_check, sketches
 from tripflow.operators.trusted import trusted_trips as _trusted
-from tripflow.plans.jobs import kpi_table_names
+from tripflow.plans.jobs import RUN_NAME, kpi_table_names
 from tripflow.sources.landing import Landing
 
-# Run name reported when the caller gives none.
-DEFAULT_RUN_NAME = "nyc_taxi_etl"
 
 
 def _trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,7 +147,7 @@ def count_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return audit.count_reconciliation(_trips(spark, folder), _zones(spark, folder))
 
 
-def run_summary(spark: SparkSession, folder: str, run_name: str = DEFAULT_RUN_NAME) -> DataFrame:
+def run_summary(spark: SparkSession, folder: str, run_name: str = RUN_NAME) -> DataFrame:
     """Read, rejected and valid counts with the run name and the default KPI table names."""
     return audit.run_summary(_trips(spark, folder), run_name, kpi_table_names())
 

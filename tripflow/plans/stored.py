@@ -16,12 +16,12 @@ from tripflow.sources.landing import Landing
 from tripflow.sources.storage import fresh_folder
 from tripflow.sources.tables import Layout, create_layers, overwrite_table, read_json, scan_table, write_json
 
-RUN_NAME = "nyc_taxi_etl"
-
 
 def fresh_layout(spark: SparkSession, purpose: str = "layers") -> Layout:
-    """A layout under a new folder of the scratch root."""
-    return Layout(root=fresh_folder(spark, purpose))
+    """A layout with a new folder and layer schemas of its own, so that no live table is replaced."""
+    root = fresh_folder(spark, purpose)
+    run = root.rsplit("-", 1)[-1]
+    return Layout(root=root, raw=f"raw_{run}", trusted=f"trusted_{run}", refined=f"refined_{run}")
 
 
 def _ingested(spark: SparkSession, folder: str) -> tuple[Layout, DataFrame]:
@@ -55,7 +55,7 @@ def execution_report(spark: SparkSession, folder: str) -> DataFrame:
     """Land and validate, then publish the JSON run report; return it read back."""
     layout, _ = _ingested(spark, folder)
     jobs.build_trusted(spark, layout)
-    return jobs.publish_execution_report(spark, layout, RUN_NAME)
+    return jobs.publish_execution_report(spark, layout, jobs.RUN_NAME)
 
 
 def rejected_from_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +71,7 @@ def quarantine_invalid_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_round_trip(spark: SparkSession, folder: str, table: str = "yellow_trips") -> DataFrame:
-    """Store the trips as ``raw.<table>`` and read them back by name from a new session."""
+    """Store the trips in the raw layer and read them back by name from a new session."""
     layout = fresh_layout(spark)
     create_layers(spark, layout)
     overwrite_table(Landing(folder).trips(spark), layout, "raw", table)
@@ -91,7 +91,7 @@ def overwrite_table_twice(spark: SparkSession, folder: str, table: str = "yellow
 def write_json_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write the run summary twice to one JSON folder and read the folder back."""
     layout = fresh_layout(spark)
-    summary = audit.run_summary(Landing(folder).trips(spark), RUN_NAME, jobs.kpi_table_names(layout))
+    summary = audit.run_summary(Landing(folder).trips(spark), jobs.RUN_NAME, jobs.kpi_table_names())
     path = jobs.report_path(layout)
     write_json(summary, path)
     write_json(summary, path)

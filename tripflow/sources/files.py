@@ -85,11 +85,11 @@ def scan_trip_stream(
     max_files_per_trigger: int | None = None,
     schema: T.StructType = TRIP_SCHEMA,
 ) -> DataFrame:
-    """Stream trip Parquet files as they land in ``folder``, with the declared schema.
+    """Stream trip Parquet as it lands in ``folder``, with the declared schema.
 
-    Files are picked up once each; progress lives in the streaming query's checkpoint.
+    ``file_glob`` names files, or folders whose part files are all read. Files are picked up once each; progress lives in the streaming query's checkpoint.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{file_glob}")
