@@ -92,9 +92,9 @@ def ftrl_weights(
 
 
 def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    table = pa.Table.from_batches(list(batches))
-    if table.num_rows:
-        table = table.sort_by([("rank", "ascending"), ("features", "ascending")])
+    batches = [x for x in batches if x.num_rows]
+    if batches:
+        table = pa.Table.from_batches(batches).sort_by([("rank", "ascending"), ("features", "ascending")])
         rows = [np.frombuffer(x, np.int32) for x in table["features"].to_pylist()]
         weights = ftrl_weights(rows, table["label"].to_numpy().astype(float))
         kept = np.flatnonzero(weights)
