@@ -23,6 +23,20 @@ def test_top_k_equals_full_scores(spark):
     assert top_k(table.where("false"), table, 5).count() == 0
 
 
+def test_top_k_with_repeated_and_few_rows(spark):
+    rows = [(1, [3, -1]), (1, [3, -1]), (2, [3, -1]), (3, [5]), (4, [])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<long>")
+    found = sorted(tuple(x) for x in top_k(table, table.where("vec_id in (1, 4)"), 3).collect())
+    assert found == [
+        *[(1, 1, 3, 15)] * 2,
+        *[(1, 2, 2, 10)] * 2,
+        *[(1, 3, 4, 0)] * 2,
+        (4, 1, 1, 0),
+        (4, 2, 1, 0),
+        (4, 3, 2, 0),
+    ]
+
+
 def test_embedding_groups_equal_all_cosines(spark):
     rng = np.random.default_rng(2)
     base = rng.standard_normal((60, 16))
