@@ -1,7 +1,7 @@
 """Learned trip models with Spark ML: duration, base fare, and fare anomaly scores.
 
-Features are built with column expressions and assembled into vectors; the gradient-boosted
-trees are trained by Spark ML across the cluster. Errors are summarised with exact medians
+Features are built with column expressions and assembled into vectors; Spark ML trains random
+forests across the cluster. All trees of a forest grow together, one level in each pass over the trips. Errors are summarised with exact medians
 computed by :mod:`tripflow.operators.quantiles`, never by collecting predictions.
 """
 
@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +20,7 @@ from tripflow.operators.audit import side_by_side
 from tripflow.operators.enrich import bounded_broadcast
 from tripflow.operators.quality import keep_valid
 from tripflow.operators.quantiles import exact_median, exact_percentiles
-from tripflow.sources.storage import reliable_checkpoint, scratch_root
+from tripflow.sources.storage import reliable_checkpoint
 
 PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
 
@@ -33,16 +33,13 @@ TEST_END = "2023-01-31"
 class ModelSpec:
     label: str
     features: tuple[str, ...]
-    max_iter: int = 30
-    max_depth: int = 6
-    loss: str = "absolute"
+    trees: int = 10
+    max_depth: int = 10
 
 
 DURATION_MODEL = ModelSpec("duration_mins", ("trip_distance", "hora", "weekday", "pickup_key", "dropoff_key"))
-FARE_MODEL = ModelSpec("fare_amount", ("trip_distance", "duration_mins", "rate_code"), loss="squared")
-EXPECTED_FARE_MODEL = ModelSpec(
-    "fare_amount", ("trip_distance", "duration_mins", "rate_code", "pickup_key", "dropoff_key"), loss="squared"
-)
+FARE_MODEL = ModelSpec("fare_amount", ("trip_distance", "duration_mins", "rate_code"))
+EXPECTED_FARE_MODEL = ModelSpec("fare_amount", ("trip_distance", "duration_mins", "rate_code", "pickup_key", "dropoff_key"))
 
 
 def model_features(trips: DataFrame) -> DataFrame:
@@ -81,27 +78,23 @@ def predict(model: PipelineModel, rows: DataFrame, spec: ModelSpec) -> DataFrame
 
 
 def fit(train: DataFrame, spec: ModelSpec, seed: int = 7) -> PipelineModel:
-    """Gradient-boosted trees on ``spec.features``; a NaN feature counts as a value of its
+    """A random forest on ``spec.features``; a NaN feature counts as a value of its
     own. Only rows whose label is NaN are left out, since nothing can be learned from them.
 
-    Boosting checkpoints its intermediate predictions every ten rounds into the session's
-    checkpoint folder, so the lineage stays short and a lost executor costs at most ten
-    rounds of recomputation.
+    Training takes about ``max_depth`` passes over the rows, whatever the number of trees.
     """
-    scratch_root(train.sparkSession)
     usable = _without_nan(train.where(~F.isnan(spec.label)), spec).select(*spec.features, spec.label)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(spec.features), outputCol="_features", handleInvalid="keep"),
-            GBTRegressor(
+            RandomForestRegressor(
                 featuresCol="_features",
                 labelCol=spec.label,
                 predictionCol="prediction",
-                maxIter=spec.max_iter,
+                numTrees=spec.trees,
                 maxDepth=spec.max_depth,
                 maxBins=64,
-                lossType=spec.loss,
-                checkpointInterval=10,
+                featureSubsetStrategy="all",
                 seed=seed,
             ),
         ]
