@@ -184,3 +184,16 @@ def test_stored_reports_leave_live_tables_alone(spark, landed, data_root, scratc
     for report in (stored.overwrite_table_twice, stored.trusted_processing, stored.refined_kpis):
         report(spark, f"{data_root}/sf0.001").count()
     assert jobs.refresh_summary(spark, layout).first() == before
+
+
+def test_refresh_with_tables_managed_by_the_catalog(spark, landed, scratch):
+    trips_path, csv, _ = landed
+    clean = jobs.refresh_all(spark, trips_path, csv, Layout(root=f"{scratch}/rooted")).first()
+    names = {layer: f"{layer}_managed" for layer in ("raw", "trusted", "refined")}
+    layout = Layout(catalog="spark_catalog", landing=f"{scratch}/reports", **names)
+    assert jobs.refresh_all(spark, trips_path, csv, layout, until="TRUSTED_PROCESSING") is None
+    assert jobs.refresh_all(spark, trips_path, csv, layout, resume=True).first() == clean
+    assert spark.catalog.getTable(f"spark_catalog.raw_managed.{jobs.RAW_TRIPS}").tableType == "MANAGED"
+    assert read_json(spark, f"{scratch}/reports/{jobs.REPORT_FOLDER}").count() == 1
+    with pytest.raises(ValueError, match="landing folder"):
+        jobs.refresh_all(spark, trips_path, csv, Layout())

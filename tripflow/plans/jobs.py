@@ -61,12 +61,12 @@ RUN_NAME = "taxi_refresh"
 def kpi_table_names(layout: Layout | None = None) -> list[str]:
     """Qualified names of the demand table, then the zone table (default layer names
     when no layout is given)."""
-    layout = layout or Layout(root="")
+    layout = layout or Layout()
     return [layout.qualified("refined", DEMAND_KPI), layout.qualified("refined", ZONE_KPI)]
 
 
 def report_path(layout: Layout) -> str:
-    return f"{layout.landing_folder.rstrip('/')}/{REPORT_FOLDER}"
+    return f"{layout.landing_folder}/{REPORT_FOLDER}"
 
 
 def with_retries(action: Callable[[], object], attempts: int = 3, wait_seconds: float = 60.0, sleep=time.sleep):
@@ -221,7 +221,7 @@ def refresh_summary(spark: SparkSession, layout: Layout) -> DataFrame:
 
 
 def _marker_path(layout: Layout, stage: str) -> str:
-    return f"{layout.root.rstrip('/')}/_stages/{stage.lower()}"
+    return f"{layout.marker_folder}/{stage.lower()}"
 
 
 def read_marker(spark: SparkSession, layout: Layout, stage: str) -> dict | None:

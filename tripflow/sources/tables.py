@@ -1,7 +1,8 @@
-"""Layer tables: the raw, trusted and refined schemas under one storage root.
+"""Layer tables: the raw, trusted and refined schemas, under one storage root or managed by a catalog.
 
-Each table is written with an explicit location under the layout root, so an overwrite
-also works from a new session whose catalog has forgotten the table. The table format is
+With a root, each table is written with an explicit location under it, so an overwrite also
+works from a new session whose catalog has forgotten the table. Without one, the catalog
+decides where its tables lie. The table format is
 a parameter (Parquet by default; any format on the classpath, such as Delta, works too).
 """
 
@@ -19,9 +20,12 @@ class Layout:
 
     ``root`` is a folder on storage every executor can reach; table ``layer.name`` lives at
     ``root/layer/name`` and reports land in ``root/landing`` unless ``landing`` is given.
+    Without ``root`` the tables are managed by ``catalog`` (the session's own by default), and
+    ``landing`` must name the folder for reports and stage markers. Streams that append files
+    to a table need a root.
     """
 
-    root: str
+    root: str | None = None
     catalog: str | None = None
     raw: str = "raw"
     trusted: str = "trusted"
@@ -36,12 +40,20 @@ class Layout:
     def qualified(self, layer: str, table: str) -> str:
         return f"{self.schema(layer)}.{table}"
 
-    def location(self, layer: str, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{getattr(self, layer)}/{table}"
+    def location(self, layer: str, table: str) -> str | None:
+        """The table's folder, or None where the catalog chooses it."""
+        return f"{self.root.rstrip('/')}/{getattr(self, layer)}/{table}" if self.root else None
 
     @property
     def landing_folder(self) -> str:
-        return self.landing or f"{self.root.rstrip('/')}/landing"
+        if not (self.landing or self.root):
+            raise ValueError("a layout without a root needs a landing folder for its reports and stage markers")
+        return (self.landing or f"{self.root.rstrip('/')}/landing").rstrip("/")
+
+    @property
+    def marker_folder(self) -> str:
+        """Where stage markers lie; layouts that share a landing folder keep theirs apart by schema."""
+        return f"{self.root.rstrip('/')}/_stages" if self.root else f"{self.landing_folder}/_stages/{self.schema('raw')}"
 
     @property
     def layers(self) -> tuple[str, str, str]:
@@ -49,21 +61,17 @@ class Layout:
 
 
 def create_layers(spark: SparkSession, layout: Layout) -> None:
-    """Create the three layer schemas if missing, located under the layout root."""
+    """Create the three layer schemas if missing, located under the layout root if it has one."""
     for layer in layout.layers:
-        location = f"{layout.root.rstrip('/')}/{getattr(layout, layer)}.db"
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layout.schema(layer)} LOCATION '{location}'")
+        place = f" LOCATION '{layout.root.rstrip('/')}/{getattr(layout, layer)}.db'" if layout.root else ""
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layout.schema(layer)}{place}")
 
 
 def overwrite_table(df: DataFrame, layout: Layout, layer: str, table: str) -> str:
     """Create or fully replace ``layer.table``; returns the qualified name."""
-    name = layout.qualified(layer, table)
-    (
-        df.write.format(layout.table_format)
-        .mode("overwrite")
-        .option("path", layout.location(layer, table))
-        .saveAsTable(name)
-    )
+    name, location = layout.qualified(layer, table), layout.location(layer, table)
+    writer = df.write.format(layout.table_format).mode("overwrite")
+    (writer.option("path", location) if location else writer).saveAsTable(name)
     return name
 
 
