@@ -186,6 +186,16 @@ def test_stored_reports_leave_live_tables_alone(spark, landed, data_root, scratc
     assert jobs.refresh_summary(spark, layout).first() == before
 
 
+def test_large_lookups_leave_the_quality_counts_alone(spark, landed, scratch, monkeypatch):
+    trips_path, csv, _ = landed
+    layout = Layout(root=f"{scratch}/large", raw="raw_large", trusted="trusted_large", refined="refined_large")
+    jobs.ingest_raw(spark, trips_path, csv, layout)
+    observed = jobs.build_trusted(spark, layout).first()
+    monkeypatch.setattr(jobs, "fits_broadcast", lambda lookup: False)
+    counted = jobs.build_trusted(spark, layout).first()
+    assert counted.asDict() | {"tiempo_segundos": 0} == observed.asDict() | {"tiempo_segundos": 0}
+
+
 def test_refresh_with_tables_managed_by_the_catalog(spark, landed, scratch):
     trips_path, csv, _ = landed
     clean = jobs.refresh_all(spark, trips_path, csv, Layout(root=f"{scratch}/rooted")).first()

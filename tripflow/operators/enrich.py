@@ -22,14 +22,14 @@ PICKUP_ZONE_RENAMES = {"Borough": "pickup_borough", "Zone": "pickup_zone"}
 DROPOFF_ZONE_RENAMES = {"Borough": "dropoff_borough", "Zone": "dropoff_zone"}
 
 
-def bounded_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``lookup`` for broadcast when it has at most ``max_rows`` rows.
+def fits_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether ``lookup`` has at most ``max_rows`` rows; reads no more than one row beyond them."""
+    return lookup.limit(max_rows + 1).count() <= max_rows
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap whatever the size.
-    """
-    if lookup.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(lookup)
-    return lookup
+
+def bounded_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``lookup`` for broadcast when it has at most ``max_rows`` rows."""
+    return F.broadcast(lookup) if fits_broadcast(lookup, max_rows) else lookup
 
 
 def enrich_lookup(
@@ -61,12 +61,11 @@ def standardize_columns(df: DataFrame, renames: dict[str, str] | None = None, dr
     return df.withColumnsRenamed(renames).drop(*drops)
 
 
-def _zone_names(zones: DataFrame, renames: dict[str, str], max_broadcast_rows: int) -> DataFrame:
-    named = zones.select(
+def _zone_names(zones: DataFrame, renames: dict[str, str]) -> DataFrame:
+    return zones.select(
         zone_key("LocationID").alias("__zone_key"),
         *[F.col(src).alias(dst) for src, dst in renames.items()],
     )
-    return bounded_broadcast(named, max_broadcast_rows)
 
 
 def enrich_both_zones(
@@ -77,8 +76,9 @@ def enrich_both_zones(
     Each side keeps unmatched trips with NULL names; a trip yields one row per pair of
     matching pickup and dropoff zone rows.
     """
-    pu = _zone_names(zones, PICKUP_ZONE_RENAMES, max_broadcast_rows).alias("pu")
-    do = _zone_names(zones, DROPOFF_ZONE_RENAMES, max_broadcast_rows).alias("do")
+    zones = bounded_broadcast(zones, max_broadcast_rows)
+    pu = _zone_names(zones, PICKUP_ZONE_RENAMES).alias("pu")
+    do = _zone_names(zones, DROPOFF_ZONE_RENAMES).alias("do")
     t = trips.alias("t")
     joined = t.join(pu, F.col("t.PULocationID") == F.col("pu.__zone_key"), "left").join(
         do, F.col("t.DOLocationID") == F.col("do.__zone_key"), "left"

@@ -168,9 +168,9 @@ def borough_flow_matrix(trips: DataFrame, zones: DataFrame, rules: dict[str, Col
     still multiplies the pair's count, as the per-trip enrichment would.
     """
     pairs = keep_valid(trips, rules).groupBy("PULocationID", "DOLocationID").agg(_n().alias("_n"))
-    names = zones.select(zone_key("LocationID").alias("_key"), F.col("Borough"))
-    pu = bounded_broadcast(names.withColumnRenamed("Borough", "pickup_borough").withColumnRenamed("_key", "_pu"))
-    do = bounded_broadcast(names.withColumnRenamed("Borough", "dropoff_borough").withColumnRenamed("_key", "_do"))
+    names = bounded_broadcast(zones.select(zone_key("LocationID").alias("_key"), F.col("Borough")))
+    pu = names.withColumnsRenamed({"Borough": "pickup_borough", "_key": "_pu"})
+    do = names.withColumnsRenamed({"Borough": "dropoff_borough", "_key": "_do"})
     joined = pairs.join(pu, pairs["PULocationID"] == pu["_pu"], "left").join(do, pairs["DOLocationID"] == do["_do"], "left")
     return joined.groupBy("pickup_borough", "dropoff_borough").agg(F.sum("_n").cast("bigint").alias("trips"))
 

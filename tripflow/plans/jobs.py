@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tripflow.operators.audit import RUN_REPORT_SCHEMA, count_each, execution_report, row_count, side_by_side, stage_audit
 from tripflow.operators.kpis import sort_demand, temporal_demand, top_zones, zone_efficiency
-from tripflow.operators.enrich import enrich_pickup_zone, standardize_columns
+from tripflow.operators.enrich import enrich_pickup_zone, fits_broadcast, standardize_columns
 from tripflow.operators.quality import FLAG, flag_valid, quality_report, quarantine_rows, rejected_from_report
 from tripflow.operators.schema_check import InputSchemaError, require_input_columns
 from tripflow.sources.files import scan_parquet, scan_zones
@@ -147,21 +147,27 @@ def build_trusted(spark: SparkSession, layout: Layout, rules: dict[str, Column]
 
     Every raw row is flagged once; an observation on the flagged rows counts valid and
     invalid rows while the valid ones are enriched and written, so the quality report
-    needs no second pass over the raw trips. (Spark applies metrics of a write once per
-    successful task, so retried tasks do not count twice.) The report is stored from those
+    needs no second pass over the raw trips. Spark applies metrics of a write once per
+    successful task, so retried tasks do not count twice. That holds only while the lookup is
+    broadcast: a larger one puts a shuffle behind the counted rows, whose tasks may rerun and
+    count again, so the rows are then counted by a query of their own. The report is stored from those
     counts, with a row only for a flag value that occurs. Invalid rows are counted, not
     stored. Returns the stage audit row; discarded rows come from the stored report.
     """
     started = time.monotonic()
     raw = scan_table(spark, layout, "raw", RAW_TRIPS)
     zones = scan_table(spark, layout, "raw", RAW_ZONES)
-    observed = Observation("trip_validity")
-    flagged = flag_valid(raw, rules).observe(
-        observed, F.count_if(F.col(FLAG)).alias("valid"), F.count_if(~F.col(FLAG)).alias("invalid")
-    )
+    tallies = [F.count_if(F.col(FLAG)).alias("valid"), F.count_if(~F.col(FLAG)).alias("invalid")]
+    flagged = flag_valid(raw, rules)
+    counts = None
+    if fits_broadcast(zones):
+        observed = Observation("trip_validity")
+        flagged = flagged.observe(observed, *tallies)
+    else:
+        counts = flagged.agg(*tallies).first()
     valid = flagged.where(F.col(FLAG)).drop(FLAG)
     overwrite_table(standardize_columns(enrich_pickup_zone(valid, zones)), layout, "trusted", TRUSTED_TRIPS)
-    counts = observed.get
+    counts = counts or observed.get
     rows = [(flag, counts[key]) for flag, key in ((False, "invalid"), (True, "valid")) if counts[key] > 0]
     create_layers(spark, layout)
     overwrite_table(spark.createDataFrame(rows, QUALITY_REPORT_SCHEMA), layout, "refined", QUALITY_REPORT)
