@@ -112,6 +112,20 @@ def test_near_duplicates_equal_brute_force(documents, nothing, size):
     assert near_duplicates.near_duplicate_groups(nothing, size).count() == 0
 
 
+def test_near_duplicates_link_all_edited_copies_of_an_original(spark):
+    # Made-up words; every copy replaces its own 20 of 400, so copies are nearer to the original than to each other.
+    rng = np.random.default_rng(3)
+    rows = [(0, " ".join(f"w{k}" for k in range(400)))]
+    for copy in range(1, 601):
+        words = [f"w{k}" for k in range(400)]
+        for k in rng.choice(200, 17, replace=False) * 2:
+            words[k] = f"c{copy}x{k}"
+        rows.append((copy, " ".join(words)))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.near_duplicate_groups(table, 2).collect()
+    assert {x.component_id for x in found} == {0}
+
+
 def test_mixture_meets_targets_and_repeats(documents, nothing):
     rows = mixture.mix_sources(documents).collect()
     assert sorted(rows, key=repr) == sorted(mixture.mix_sources(documents).collect(), key=repr)

@@ -1,9 +1,9 @@
 """Near-duplicate documents by MinHash signatures in an LSH forest.
 
-A forest is several sort orders of the same signatures. Near copies share a long prefix of
-some order, so they lie next to each other there. Each document is compared with its closest
-neighbours in every order, to whatever depth their prefixes agree, and a candidate pair counts
-only after the full shingle sets confirm it.
+A forest is several sort orders of the same signatures. Documents that share a prefix of some
+order form a region. Neighbours in a region are
+compared first, then all documents of a region that are still in different groups. A link
+counts only after the full shingle sets confirm it.
 """
 
 from __future__ import annotations
@@ -21,10 +21,11 @@ from tripflow.llm.text import mix, shingle_hashes, text_blocks, text_buffer, wor
 from tripflow.sources.storage import reliable_checkpoint
 
 SIMILARITY = 0.8
-ORDERS = 12
-DEPTH = 8  # minimum hashes in the label of one order
-LEAST_PREFIX = 2  # a shorter common prefix is chance
-REACH = 3  # neighbours compared on either side
+ORDERS = 24
+DEPTH = 6  # hashes of one order; a pair at SIMILARITY shares all of them in some order in 99.9% of cases
+PREFIX = 4  # hashes that a region shares at least
+BLOCK = 256  # documents, and
+BLOCK_SHINGLES = 1 << 19  # shingles compared with another block at a time
 SKETCH = ORDERS * DEPTH
 
 _rng = np.random.default_rng(7)
@@ -61,44 +62,97 @@ def _signer(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
     return sign
 
 
-def _neighbours(least_share: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pairs of near rows in a sorted partition that agree in a prefix and in enough of the sketch."""
-
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tail = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            table = table if tail is None else pa.concat_tables([tail, table])
-            tail = table.slice(max(len(table) - REACH, 0))
-            order = table["tree"].to_numpy()
-            ids = table["doc_id"].to_numpy()
-            sketch = np.frombuffer(b"".join(table["signature"].to_pylist()), ">u2").reshape(-1, SKETCH)
-            trees = sketch.reshape(-1, ORDERS, DEPTH)
-            for step in range(1, min(REACH, len(ids) - 1) + 1):
-                here, there = np.arange(len(ids) - step), np.arange(step, len(ids))
-                label = order[here]
-                prefix = (trees[here, label, :LEAST_PREFIX] == trees[there, label, :LEAST_PREFIX]).all(axis=1)
-                near = np.flatnonzero(prefix & (label == order[there]) & (ids[here] != ids[there]))
-                near = near[(sketch[near] == sketch[near + step]).mean(axis=1) >= least_share]
-                a, b = ids[near], ids[near + step]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"]
-                )
-
-    return pair
-
-
-def _confirm(similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _shared_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of a sorted partition without those alone in their region.
+
+    The first and last row stay, as their regions may go on in another partition.
+    """
+    last, follows = None, True
+    for batch in batches:
+        if not len(batch):
+            continue
+        table = pa.Table.from_batches([batch] if last is None else [last, batch])
+        region = table["region"].to_numpy()
+        same = region[1:] == region[:-1]
+        kept = np.concatenate([[follows], same[:-1]])[: len(same)] | same
+        yield from table.slice(0, len(same)).filter(pa.array(kept)).to_batches()
+        last, follows = batch.slice(len(batch) - 1), bool(same[-1]) if len(same) else True
+    if last is not None:
+        yield last
+
+
+def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of successive documents of one region in a sorted partition."""
+    region = ids = np.zeros(0, np.int64)
+    for batch in batches:
+        region = np.concatenate([region[-1:], batch.column("deep").to_numpy()])
+        ids = np.concatenate([ids[-1:], batch.column("doc_id").to_numpy()])
+        near = np.flatnonzero((region[1:] == region[:-1]) & (ids[1:] != ids[:-1]))
+        a, b = ids[near], ids[near + 1]
+        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each cell of a sorted partition, for cells with several rows."""
+    rest = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = table if rest is None else pa.concat_tables([rest, table])
+        cuts = [0, *(np.flatnonzero(np.diff(table["cell"].to_numpy())) + 1).tolist()]
+        yield from (table.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b - a > 1)
+        rest = table.slice(cuts[-1])
+    if rest is not None and len(rest) > 1:
+        yield rest
+
+
+def _alike(cell: pa.Table, sketch: np.ndarray, least_share: float) -> tuple[np.ndarray, np.ndarray]:
+    """Row pairs, the most alike first, that agree in enough of the sketch.
+
+    Pairs of one group are left out, and so are those that share a region of an earlier order.
+    """
+    group, order = cell["part"].to_numpy(), cell["order"][0].as_py()
+    equal = sketch[:, None] == sketch[None]
+    share = equal.mean(axis=2, dtype=np.float32)
+    met = equal.reshape(*share.shape, ORDERS, DEPTH)[:, :, :order].all(axis=3).any(axis=2)
+    a, b = np.nonzero(np.triu((share >= least_share) & ~met & (group[:, None] != group), 1))
+    best = np.argsort(-share[a, b], kind="stable")
+    return a[best], b[best]
+
+
+def _candidates(least_share: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows of sorted cells that are in some pair of ``_alike``."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in _cells(batches):
+            sketch = np.frombuffer(b"".join(cell["signature"].to_pylist()), ">u2").reshape(-1, SKETCH)
+            rows = np.unique(np.concatenate(_alike(cell, sketch, least_share)))
+            if len(rows):
+                yield from cell.drop_columns("signature").take(rows).to_batches()
+
+    return choose
+
+
+def _confirm(similarity: float, least_share: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Links between the documents of sorted cells; none between those that others already connect."""
     percent = round(100 * similarity)
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = []
-            for x, y in zip(batch.column("shingles"), batch.column("other")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+        for cell in _cells(batches):
+            sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in cell["shingles"]]
+            ids = cell["doc_id"].to_numpy()
+            group = np.unique(cell["part"].to_numpy(), return_inverse=True)[1]
+            links = []
+            for a, b in zip(*_alike(cell, np.stack([minhashes(x) for x in sets]), least_share)):
+                x, y = sets[a], sets[b]
+                if group[a] == group[b] or 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
+                    continue
                 both = len(x) + len(y) - len(np.union1d(x, y))
-                kept.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+                if 100 * both >= percent * (len(x) + len(y) - both):
+                    links.append((ids[a], ids[b]))
+                    group[group == group[b]] = group[a]
+            if links:
+                a, b = np.array(links).T
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     return confirm
 
@@ -126,9 +180,10 @@ def near_duplicate_groups(
     with nothing. A null doc_id has a null component and is kept. Rows that repeat a doc_id are
     one document. Other columns are ignored.
 
-    Documents with equal sets are one node, so copies cost one row each. An order is cut into
-    ranges that include the doc_id, so no group of near copies meets in one task; two neighbours
-    parted by a cut still meet in the other orders.
+    Documents with equal sets are one node, so copies cost one row each. Neighbours are linked
+    first, which joins most copies of a large group. Regions that still hold several groups are
+    then compared in full: a large one is cut into blocks, and every two blocks form a cell of
+    their own, so no group of near copies meets in one task.
     """
     session = documents.sparkSession
     texts = documents.select("doc_id", "text")
@@ -137,33 +192,90 @@ def near_duplicate_groups(
             _signer(shingle_words), "doc_id long, n_shingles long, digest binary, signature binary"
         )
     )
-    nodes = (
+    nodes = reliable_checkpoint(
         signed.where("digest is not null and doc_id is not null")
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
+        .agg(
+            F.min("doc_id").alias("doc_id"),
+            F.first("signature").alias("signature"),
+            F.first("n_shingles").alias("n_shingles"),
+        )
     )
+    least_share = similarity - 0.2
+
+    def linked(cells: DataFrame) -> DataFrame:
+        """Links (a, b) among the documents of each cell, from (cell, order, doc_id, part)."""
+        columns = "cell long, order int, doc_id long, part long"
+        chosen = reliable_checkpoint(
+            cells.join(nodes.select("doc_id", "signature"), "doc_id")
+            .select("cell", "order", "doc_id", "part", "signature")
+            .repartition("cell")
+            .sortWithinPartitions("cell")
+            .mapInArrow(_candidates(least_share), columns)
+        )
+        sets = (
+            texts.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi")
+            .mapInArrow(_shingle_table(shingle_words), "doc_id long, shingles binary")
+            .dropDuplicates(["doc_id"])
+        )
+        return reliable_checkpoint(
+            chosen.join(sets, "doc_id")
+            .repartition("cell")
+            .sortWithinPartitions("cell")
+            .mapInArrow(_confirm(similarity, least_share), "a long, b long")
+        )
+
+    def region(hashes: int):
+        return F.xxhash64("order", F.substring("signature", F.col("order") * (2 * DEPTH) + 1, F.lit(2 * hashes)))
+
     parts = int(session.conf.get("spark.sql.shuffle.partitions"))
-    label = F.substring("signature", F.col("tree") * (2 * DEPTH) + 1, F.lit(2 * DEPTH))
+    places = reliable_checkpoint(
+        nodes.select("doc_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("order"))
+        .select("doc_id", F.shiftleft(region(PREFIX), 5).bitwiseOR(F.col("order")).alias("region"), region(DEPTH).alias("deep"))
+        .repartitionByRange(parts, "region", "doc_id")
+        .sortWithinPartitions("region")
+        .mapInArrow(_shared_regions, "doc_id long, region long, deep long")
+    )
     pairs = (
-        nodes.select("doc_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("tree"))
-        .repartitionByRange(parts, "tree", label, "doc_id")
-        .sortWithinPartitions("tree", label, "doc_id")
-        .mapInArrow(_neighbours(similarity - 0.2), "a long, b long")
+        places.select("deep", "doc_id")
+        .repartitionByRange(parts, "deep", "doc_id")
+        .sortWithinPartitions("deep", "doc_id")
+        .mapInArrow(_neighbours, "a long, b long")
         .distinct()
     )
-    pairs = reliable_checkpoint(pairs)
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = reliable_checkpoint(
-        texts.join(wanted, "doc_id", "left_semi").mapInArrow(
-            _shingle_table(shingle_words), "doc_id long, shingles binary"
+    near = linked(
+        pairs.select(F.xxhash64("a", "b").alias("cell"), F.lit(0).alias("order"), F.explode(F.array("a", "b")).alias("doc_id"))
+        .withColumn("part", F.col("doc_id"))
+    )
+    joined = connected_components(near).select(F.col("node").alias("doc_id"), F.col("component").alias("part"))
+    joined = nodes.select("doc_id", "n_shingles").join(joined, "doc_id", "left")
+    places = reliable_checkpoint(
+        places.join(joined.withColumn("part", F.coalesce("part", "doc_id")), "doc_id")
+        .withColumn("order", F.col("region").bitwiseAND(31).cast("int"))
+    )
+
+    def of_several_groups(places: DataFrame) -> DataFrame:
+        sizes = places.groupBy("region").agg(
+            F.count("*").alias("members"),
+            F.sum("n_shingles").alias("shingles"),
+            F.min("part").alias("least"),
+            F.max("part").alias("most"),
+        )
+        return places.join(sizes.where("least < most").drop("least", "most"), "region")
+
+    blocks = F.greatest(F.ceil(F.col("members") / BLOCK), F.ceil(F.col("shingles") / BLOCK_SHINGLES))
+    cells = (
+        of_several_groups(places)
+        .withColumn("blocks", F.least(blocks, F.col("members")))
+        .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .where("block <> other or blocks = 1")
+        .select(
+            F.xxhash64("region", F.least("block", "other"), F.greatest("block", "other")).alias("cell"),
+            *["order", "doc_id", "part"],
         )
-    ).dropDuplicates(["doc_id"])
-    links = (
-        pairs.join(sets.withColumnRenamed("doc_id", "a"), "a")
-        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("other")), "b")
-        .select("a", "b", "shingles", "other")
-        .mapInArrow(_confirm(similarity), "a long, b long")
     )
+    links = near.union(linked(cells))
     groups = connected_components(links).withColumnRenamed("node", "doc_id")
     nodes = nodes.select("digest", "doc_id").join(groups, "doc_id", "left")
     nodes = nodes.select("digest", F.coalesce("component", "doc_id").alias("component"))
