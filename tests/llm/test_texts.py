@@ -126,6 +126,21 @@ def test_near_duplicates_link_all_edited_copies_of_an_original(spark):
     assert {x.component_id for x in found} == {0}
 
 
+def test_near_duplicates_are_found_among_documents_of_one_template(spark, monkeypatch):
+    # Made-up words: 2,000 texts share a template, and each of the last 100 also has a near copy.
+    monkeypatch.setattr(near_duplicates, "CROWDED", 50)
+    rows = []
+    for doc in range(2000):
+        own = [f"d{doc}x{k}" for k in range(100)]
+        rows.append((doc, " ".join([f"t{k}" for k in range(200)] + own)))
+        if doc >= 1900:
+            own[10:70:4] = [f"e{doc}x{k}" for k in range(15)]
+            rows.append((doc + 10_000, " ".join([f"t{k}" for k in range(200)] + own)))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.near_duplicate_groups(table, 2).collect()
+    assert all(x.component_id == x.doc_id % 10_000 for x in found)
+
+
 def test_mixture_meets_targets_and_repeats(documents, nothing):
     rows = mixture.mix_sources(documents).collect()
     assert sorted(rows, key=repr) == sorted(mixture.mix_sources(documents).collect(), key=repr)

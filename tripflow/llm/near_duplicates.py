@@ -1,7 +1,7 @@
 """Near-duplicate documents by MinHash signatures in an LSH forest.
 
 A forest is several sort orders of the same signatures. Documents that share a prefix of some
-order form a region. Neighbours in a region are
+order form a region, with a longer prefix where a region is crowded. Neighbours in a region are
 compared first, then all documents of a region that are still in different groups. A link
 counts only after the full shingle sets confirm it.
 """
@@ -24,6 +24,7 @@ SIMILARITY = 0.8
 ORDERS = 24
 DEPTH = 6  # hashes of one order; a pair at SIMILARITY shares all of them in some order in 99.9% of cases
 PREFIX = 4  # hashes that a region shares at least
+CROWDED = 4096  # documents from which a region is split by all hashes of its order
 BLOCK = 256  # documents, and
 BLOCK_SHINGLES = 1 << 19  # shingles compared with another block at a time
 SKETCH = ORDERS * DEPTH
@@ -263,9 +264,11 @@ def near_duplicate_groups(
         )
         return places.join(sizes.where("least < most").drop("least", "most"), "region")
 
+    split = F.when(F.col("members") > CROWDED, F.col("deep")).otherwise(F.col("region"))
+    open_places = reliable_checkpoint(of_several_groups(places).withColumn("region", split).drop("members", "shingles"))
     blocks = F.greatest(F.ceil(F.col("members") / BLOCK), F.ceil(F.col("shingles") / BLOCK_SHINGLES))
     cells = (
-        of_several_groups(places)
+        of_several_groups(open_places)
         .withColumn("blocks", F.least(blocks, F.col("members")))
         .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
