@@ -25,7 +25,8 @@ from tripflow.sources.storage import fresh_folder
 SHORT, REPETITIVE, CAPITALS, SIGNS, COPY = (1 << k for k in range(5))
 FILTERS = "ABCDE"
 LEAST_WORDS = 200
-BUCKETS_PER_TASK = 16
+BUCKETS = 1024
+BUCKETS_PER_PARTITION = 16
 COMBINED_ROWS = 1_000_000
 
 _SIGN_BYTES = np.isin(np.arange(256), np.frombuffer(b"#$%&*|", np.uint8))
@@ -139,7 +140,7 @@ def _settle(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> It
     yield counted[counted["n"] != 0]
 
 
-def filter_changes(documents: DataFrame, labels: DataFrame) -> DataFrame:
+def filter_changes(documents: DataFrame, labels: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """Changes (part, mask, good, toxic, n) to the counters of a stream of documents.
 
     documents has doc_id, text and lang. part is lang, or '' where that is null; mask holds the
@@ -148,10 +149,9 @@ def filter_changes(documents: DataFrame, labels: DataFrame) -> DataFrame:
     after all others. Rows that repeat a doc_id are documents of their own, and neither is a
     copy of the other. Other columns are ignored.
 
-    Texts are known by 128-bit digests, in ``BUCKETS_PER_TASK`` groups for each shuffle partition;
-    a group's state takes about 40 bytes for a distinct text.
+    Texts are known by 128-bit digests, whose state is kept in ``buckets``; one takes about 40
+    bytes for each of its distinct texts. Their number must stay the same for a checkpoint.
     """
-    buckets = BUCKETS_PER_TASK * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     last = F.lit(2**63 - 1)
     labelled = labels.groupBy("doc_id").agg(
         F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")
@@ -170,11 +170,16 @@ def filter_changes(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def start_filter_audit(
-    documents: DataFrame, labels: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
+    documents: DataFrame,
+    labels: DataFrame,
+    path: str,
+    checkpoint: str,
+    buckets: int = BUCKETS,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Append counter changes to ``path``; by default until all files present are processed."""
     return (
-        filter_changes(documents, labels)
+        filter_changes(documents, labels, buckets)
         .writeStream.format("parquet")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
@@ -219,10 +224,13 @@ def filter_interactions(changes: DataFrame) -> DataFrame:
 
 def audited_filters(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Interactions of five filters over all documents, read as a stream of files."""
-    path, place = f"{folder}/documents.parquet", fresh_folder(spark, "filter-audit")
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    place = fresh_folder(spark, "filter-audit")
+    reader = spark.readStream.schema(spark.read.parquet(f"{folder}/documents.parquet").schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    documents = reader.parquet(f"{folder}/{{documents}}.parquet")  # a stream reads a single file only by a pattern
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    start_filter_audit(reader.parquet(path), labels, f"{place}/changes", f"{place}/checkpoint").awaitTermination()
+    buckets = BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    run = start_filter_audit(documents, labels, f"{place}/changes", f"{place}/checkpoint", buckets)
+    run.awaitTermination()
     return filter_interactions(spark.read.schema(CHANGE_COLUMNS).parquet(f"{place}/changes"))
