@@ -22,6 +22,7 @@ ORIGIN = 1_000_000
 COMPONENTS = 16
 LARGEST = 2.0**40
 RANK_TOLERANCE = 1e-11
+SUMMING_TASKS = 16
 
 WHITENED_COLUMNS = (
     "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
@@ -76,32 +77,28 @@ def one_sided_jacobi(factor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return norms[largest] ** 2, columns[:, largest] / norms[largest]
 
 
-def _summed(table: DataFrame, of: Callable[[np.ndarray], np.ndarray], width: int, kind: str) -> np.ndarray:
-    """The sum over all vectors x of the matrices ``of`` gives for blocks of them.
+def _summed(
+    table: DataFrame, width: int, of: Callable[[np.ndarray], np.ndarray], shape: tuple[int, int], kind: type
+) -> np.ndarray:
+    """The sum over all vectors x of the matrices that ``of`` gives for blocks of them.
 
-    A task adds up its blocks; Spark adds up the tasks, entry by entry.
+    A task adds up its blocks, and ``SUMMING_TASKS`` tasks add up those of all others.
     """
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0
-        for batch in batches:
-            total = total + of(matrix(batch.column("x"), width))
-        if not np.isscalar(total):
-            rows = pa.array(total.tolist(), pa.list_(pa.int64() if kind == "long" else pa.float64()))
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), rows], ["i", "values"])
-
-    sums = (
-        table.select("x")
-        .mapInArrow(add, f"i int, values array<{kind}>")
-        .select("i", F.posexplode("values").alias("j", "value"))
-        .groupBy("i", "j")
-        .agg(F.sum("value").alias("value"))
-        .toArrow()
-    )
-    i, j = sums["i"].to_numpy(), sums["j"].to_numpy()
-    out = np.zeros((i.max(initial=-1) + 1, j.max(initial=-1) + 1), sums["value"].to_numpy().dtype)
-    out[i, j] = sums["value"].to_numpy()
-    return out
+    def adding(read: Callable[[pa.Array], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(shape, kind)
+            for batch in batches:
+                total += read(batch.column(0))
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
+
+        return add
+
+    def parts(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(-1, *shape).sum(axis=0)
+
+    by_task = table.select("x").mapInArrow(adding(lambda x: of(matrix(x, width))), "total binary")
+    return parts(by_task.repartition(SUMMING_TASKS).mapInArrow(adding(parts), "total binary").toArrow()["total"])
 
 
 def whiten_embeddings(
@@ -127,12 +124,11 @@ def whiten_embeddings(
     padding = F.array_repeat(F.lit(0.0), F.greatest(F.lit(width) - F.size("embedding"), F.lit(0)))
     x = F.transform(F.concat("embedding", padding), lambda c: F.floor(c * steps) + F.lit(origin).cast("long"))
     rows = rows.select("vec_id", x.alias("x"))
-    distinct = reliable_checkpoint(rows.select("x").distinct())
-
-    sums = _summed(distinct, lambda x: np.vstack([np.full(width, len(x)), x.sum(axis=0)]), width, "long")
-    if not sums.size:
+    if not width:
         return vectors.sparkSession.createDataFrame([], WHITENED_COLUMNS)
-    n, total = int(sums[0, 0]), sums[1]
+    distinct = reliable_checkpoint(rows.select("x").distinct())
+    n = distinct.count()
+    total = _summed(distinct, width, lambda x: x.sum(axis=0, keepdims=True), (1, width), np.int64)[0]
 
     def centred(x: np.ndarray) -> np.ndarray:
         return (n * x - total) / n
@@ -140,7 +136,7 @@ def whiten_embeddings(
     def products(x: np.ndarray) -> np.ndarray:
         return centred(x).T @ centred(x)
 
-    covariance = _summed(distinct, products, width, "double") / n
+    covariance = _summed(distinct, width, products, (width, width), np.float64) / n
     values, axes = one_sided_jacobi(pivoted_cholesky(covariance))
     values, axes = values[:components], axes[:, :components]
     explained, scaled = values / max(covariance.trace(), np.finfo(float).tiny), axes / np.sqrt(values)
@@ -151,7 +147,8 @@ def whiten_embeddings(
         places = np.column_stack([np.ones(len(x)), centred(x) @ scaled])
         return places.T @ places
 
-    moments = _summed(distinct, place_products, width, "double") / n
+    size = len(values) + 1
+    moments = _summed(distinct, width, place_products, (size, size), np.float64) / n
     spread = moments[1:, 1:] - np.outer(moments[0, 1:], moments[0, 1:])
     error = float(np.abs(spread - np.eye(len(values))).max())
 
