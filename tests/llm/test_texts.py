@@ -126,9 +126,31 @@ def test_near_duplicates_link_all_edited_copies_of_an_original(spark):
     assert {x.component_id for x in found} == {0}
 
 
+def test_near_duplicate_candidates_grow_with_a_group_not_with_its_square(spark, monkeypatch):
+    # Made-up words: copies of one text, each edited so that hardly any two are similar enough.
+    kept = []
+    monkeypatch.setattr(near_duplicates, "reliable_checkpoint", lambda df: kept.append(df.checkpoint()) or kept[-1])
+    rng, candidates = np.random.default_rng(5), []
+    for copies in (300, 600):
+        texts = [[f"w{k}" if rng.random() > 0.06 else f"x{rng.integers(1e9)}" for k in range(150)] for _ in range(copies)]
+        table = spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(texts)], "doc_id long, text string")
+        kept.clear()
+        sets = [set(zip(x, x[1:])) for x in texts]
+        least = list(range(copies))
+        for a in range(copies):
+            for b in range(a):
+                if least[a] != least[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                    low, high = sorted((least[a], least[b]))
+                    least = [low if x == high else x for x in least]
+        found = sorted(near_duplicates.near_duplicate_groups(table, 2).collect())
+        assert [x.component_id for x in found] == least
+        candidates.append(sum(df.count() for df in kept if "cell" in df.columns))
+    assert candidates[1] < 2.5 * candidates[0]
+
+
 def test_near_duplicates_are_found_among_documents_of_one_template(spark, monkeypatch):
     # Made-up words: 2,000 texts share a template, and each of the last 100 also has a near copy.
-    monkeypatch.setattr(near_duplicates, "CROWDED", 50)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 50)
     rows = []
     for doc in range(2000):
         own = [f"d{doc}x{k}" for k in range(100)]

@@ -1,9 +1,10 @@
 """Near-duplicate documents by MinHash signatures in an LSH forest.
 
-A forest is several sort orders of the same signatures. Documents that share a prefix of some
-order form a region, with a longer prefix where a region is crowded. Neighbours in a region are
-compared first, then all documents of a region that are still in different groups. A link
-counts only after the full shingle sets confirm it.
+A forest is several sort orders of the same signatures. Documents that share the first hashes of
+an order form a region, and those next to each other in it share the longest prefixes. These
+neighbours are compared first, which joins most near copies. Then all documents outside a
+region's largest group are compared with the whole region. A link counts only after the full
+shingle sets confirm it.
 """
 
 from __future__ import annotations
@@ -17,16 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm.components import connected_components
+from tripflow.llm.pieces import gather
 from tripflow.llm.text import mix, shingle_hashes, text_blocks, text_buffer, word_hashes
 from tripflow.sources.storage import reliable_checkpoint
 
 SIMILARITY = 0.8
-ORDERS = 24
-DEPTH = 6  # hashes of one order; a pair at SIMILARITY shares all of them in some order in 99.9% of cases
-PREFIX = 4  # hashes that a region shares at least
-CROWDED = 4096  # documents from which a region is split by all hashes of its order
-BLOCK = 256  # documents, and
-BLOCK_SHINGLES = 1 << 19  # shingles compared with another block at a time
+ORDERS = 32
+DEPTH = 6  # hashes that a region shares; a pair at SIMILARITY shares some region in 99.99% of cases
+DEEPER = 6  # further hashes that neighbours in a region are sorted by
+BLOCK = 8192  # documents, and
+BLOCK_SHINGLES = 1 << 22  # shingles of a region in one task
 SKETCH = ORDERS * DEPTH
 
 _rng = np.random.default_rng(7)
@@ -86,7 +87,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of successive documents of one region in a sorted partition."""
     region = ids = np.zeros(0, np.int64)
     for batch in batches:
-        region = np.concatenate([region[-1:], batch.column("deep").to_numpy()])
+        region = np.concatenate([region[-1:], batch.column("region").to_numpy()])
         ids = np.concatenate([ids[-1:], batch.column("doc_id").to_numpy()])
         near = np.flatnonzero((region[1:] == region[:-1]) & (ids[1:] != ids[:-1]))
         a, b = ids[near], ids[near + 1]
@@ -106,18 +107,22 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield rest
 
 
-def _alike(cell: pa.Table, sketch: np.ndarray, least_share: float) -> tuple[np.ndarray, np.ndarray]:
-    """Row pairs, the most alike first, that agree in enough of the sketch.
+def _alike(cell: pa.Table, least_share: float) -> Iterator[tuple[int, np.ndarray]]:
+    """Each outlier of a cell with the rows at home there that agree with enough of its sketch.
 
-    Pairs of one group are left out, and so are those that share a region of an earlier order.
+    Rows of its own group are left out, and so are those that share a region of an earlier order.
     """
-    group, order = cell["part"].to_numpy(), cell["order"][0].as_py()
-    equal = sketch[:, None] == sketch[None]
-    share = equal.mean(axis=2, dtype=np.float32)
-    met = equal.reshape(*share.shape, ORDERS, DEPTH)[:, :, :order].all(axis=3).any(axis=2)
-    a, b = np.nonzero(np.triu((share >= least_share) & ~met & (group[:, None] != group), 1))
-    best = np.argsort(-share[a, b], kind="stable")
-    return a[best], b[best]
+    sketch = np.frombuffer(b"".join(cell["signature"].to_pylist()), ">u2").reshape(-1, SKETCH).astype(np.uint16)
+    part, order = cell["part"].to_numpy(), cell["order"][0].as_py()
+    home = np.flatnonzero(cell["home"].to_numpy(zero_copy_only=False))
+    columns = np.ascontiguousarray(sketch[home].T)
+    for row in np.flatnonzero(cell["outlier"].to_numpy(zero_copy_only=False)):
+        equal = columns == sketch[row][:, None]
+        near = (equal.sum(axis=0, dtype=np.uint16) >= least_share * SKETCH) & (part[home] != part[row])
+        near = np.flatnonzero(near)
+        met = equal[: order * DEPTH, near].reshape(order, DEPTH, len(near)).all(axis=1).any(axis=0)
+        if not met.all():
+            yield row, home[near[~met]]
 
 
 def _candidates(least_share: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -125,10 +130,10 @@ def _candidates(least_share: float) -> Callable[[Iterator[pa.RecordBatch]], Iter
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in _cells(batches):
-            sketch = np.frombuffer(b"".join(cell["signature"].to_pylist()), ">u2").reshape(-1, SKETCH)
-            rows = np.unique(np.concatenate(_alike(cell, sketch, least_share)))
-            if len(rows):
-                yield from cell.drop_columns("signature").take(rows).to_batches()
+            chosen = np.zeros(len(cell), bool)
+            for row, others in _alike(cell, least_share):
+                chosen[row] = chosen[others] = True
+            yield from cell.filter(pa.array(chosen)).to_batches()
 
     return choose
 
@@ -140,17 +145,23 @@ def _confirm(similarity: float, least_share: float) -> Callable[[Iterator[pa.Rec
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in _cells(batches):
             sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in cell["shingles"]]
+            sizes = np.array([len(x) for x in sets])
+            pool, starts = np.concatenate(sets), np.cumsum(sizes) - sizes
             ids = cell["doc_id"].to_numpy()
             group = np.unique(cell["part"].to_numpy(), return_inverse=True)[1]
             links = []
-            for a, b in zip(*_alike(cell, np.stack([minhashes(x) for x in sets]), least_share)):
-                x, y = sets[a], sets[b]
-                if group[a] == group[b] or 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
+            for row, others in _alike(cell, least_share):
+                small, large = np.minimum(sizes[others], sizes[row]), np.maximum(sizes[others], sizes[row])
+                others = others[(group[others] != group[row]) & (100 * small >= percent * large)]
+                if not len(others):
                     continue
-                both = len(x) + len(y) - len(np.union1d(x, y))
-                if 100 * both >= percent * (len(x) + len(y) - both):
-                    links.append((ids[a], ids[b]))
-                    group[group == group[b]] = group[a]
+                shingles = gather(pool, starts[others], sizes[others])
+                at = np.minimum(np.searchsorted(sets[row], shingles), sizes[row] - 1)
+                both = np.add.reduceat((sets[row][at] == shingles).astype(np.int64), np.cumsum(sizes[others]) - sizes[others])
+                linked = others[100 * both >= percent * (sizes[others] + sizes[row] - both)]
+                for other in linked[np.unique(group[linked], return_index=True)[1]]:
+                    links.append((ids[row], ids[other]))
+                    group[group == group[other]] = group[row]
             if links:
                 a, b = np.array(links).T
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
@@ -162,9 +173,8 @@ def _shingle_table(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             sets = [x.tobytes() for x in _shingle_sets(block, words)]
-            yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"]
-            )
+            columns = [block.column("doc_id"), pa.array([hashlib.md5(x).digest() for x in sets]), pa.array(sets, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "digest", "shingles"])
 
     return shingle
 
@@ -179,12 +189,12 @@ def near_duplicate_groups(
     ``similarity`` (in whole percent); a text with fewer words is one shingle. component_id is the
     smallest doc_id reachable by links and kept marks that document. Texts without words link
     with nothing. A null doc_id has a null component and is kept. Rows that repeat a doc_id are
-    one document. Other columns are ignored.
+    judged each by its own text. Other columns are ignored.
 
-    Documents with equal sets are one node, so copies cost one row each. Neighbours are linked
-    first, which joins most copies of a large group. Regions that still hold several groups are
-    then compared in full: a large one is cut into blocks, and every two blocks form a cell of
-    their own, so no group of near copies meets in one task.
+    Documents with equal sets are one node, so copies cost one row each. After neighbours are
+    linked, a region of near copies is mostly one group. Only the documents outside it are still
+    compared, each with the whole region. A region of over ``BLOCK`` documents is cut into
+    blocks; its documents stay in one block each, and only the outliers visit all.
     """
     session = documents.sparkSession
     texts = documents.select("doc_id", "text")
@@ -202,80 +212,78 @@ def near_duplicate_groups(
             F.first("n_shingles").alias("n_shingles"),
         )
     )
-    least_share = similarity - 0.2
+    least_share = similarity - 4 * (similarity * (1 - similarity) / SKETCH) ** 0.5  # four standard deviations
 
     def linked(cells: DataFrame) -> DataFrame:
-        """Links (a, b) among the documents of each cell, from (cell, order, doc_id, part)."""
-        columns = "cell long, order int, doc_id long, part long"
+        """Links (a, b) from cells (cell, order, doc_id, part, outlier, home)."""
+        columns = "cell long, order int, doc_id long, part long, outlier boolean, home boolean, digest binary, signature binary"
         chosen = reliable_checkpoint(
-            cells.join(nodes.select("doc_id", "signature"), "doc_id")
-            .select("cell", "order", "doc_id", "part", "signature")
+            cells.join(nodes.select("doc_id", "digest", "signature"), "doc_id")
+            .select("cell", "order", "doc_id", "part", "outlier", "home", "digest", "signature")
             .repartition("cell")
             .sortWithinPartitions("cell")
             .mapInArrow(_candidates(least_share), columns)
         )
+        key = ["doc_id", "digest"]
         sets = (
             texts.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi")
-            .mapInArrow(_shingle_table(shingle_words), "doc_id long, shingles binary")
-            .dropDuplicates(["doc_id"])
+            .mapInArrow(_shingle_table(shingle_words), "doc_id long, digest binary, shingles binary")
+            .dropDuplicates(key)
         )
         return reliable_checkpoint(
-            chosen.join(sets, "doc_id")
+            chosen.join(sets, key)
             .repartition("cell")
             .sortWithinPartitions("cell")
             .mapInArrow(_confirm(similarity, least_share), "a long, b long")
         )
 
-    def region(hashes: int):
-        return F.xxhash64("order", F.substring("signature", F.col("order") * (2 * DEPTH) + 1, F.lit(2 * hashes)))
-
+    start = F.col("order") * (2 * DEPTH) + 1
+    region = F.xxhash64("order", F.substring("signature", start, F.lit(2 * DEPTH)))
+    deeper = F.substring(F.concat("signature", "signature"), start + 2 * DEPTH, F.lit(2 * DEEPER))
     parts = int(session.conf.get("spark.sql.shuffle.partitions"))
     places = reliable_checkpoint(
         nodes.select("doc_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("order"))
-        .select("doc_id", F.shiftleft(region(PREFIX), 5).bitwiseOR(F.col("order")).alias("region"), region(DEPTH).alias("deep"))
-        .repartitionByRange(parts, "region", "doc_id")
-        .sortWithinPartitions("region")
-        .mapInArrow(_shared_regions, "doc_id long, region long, deep long")
-    )
-    pairs = (
-        places.select("deep", "doc_id")
-        .repartitionByRange(parts, "deep", "doc_id")
-        .sortWithinPartitions("deep", "doc_id")
-        .mapInArrow(_neighbours, "a long, b long")
-        .distinct()
+        .select("doc_id", "order", region.alias("region"), deeper.alias("deeper"))
+        .repartitionByRange(parts, "region", "deeper", "doc_id")
+        .sortWithinPartitions("region", "deeper", "doc_id")
+        .select("doc_id", "order", "region")
+        .mapInArrow(_shared_regions, "doc_id long, order int, region long")
     )
+    pairs = places.mapInArrow(_neighbours, "a long, b long").distinct()
+    yes = F.lit(True)
     near = linked(
-        pairs.select(F.xxhash64("a", "b").alias("cell"), F.lit(0).alias("order"), F.explode(F.array("a", "b")).alias("doc_id"))
-        .withColumn("part", F.col("doc_id"))
+        pairs.select(
+            F.xxhash64("a", "b").alias("cell"),
+            F.lit(0).alias("order"),
+            F.explode(F.array(F.struct(F.col("a").alias("doc_id"), yes.alias("outlier")), F.struct(F.col("b").alias("doc_id"), F.lit(False).alias("outlier")))).alias("x"),
+        ).select("cell", "order", "x.doc_id", F.col("x.doc_id").alias("part"), "x.outlier", yes.alias("home"))
     )
     joined = connected_components(near).select(F.col("node").alias("doc_id"), F.col("component").alias("part"))
-    joined = nodes.select("doc_id", "n_shingles").join(joined, "doc_id", "left")
-    places = reliable_checkpoint(
-        places.join(joined.withColumn("part", F.coalesce("part", "doc_id")), "doc_id")
-        .withColumn("order", F.col("region").bitwiseAND(31).cast("int"))
-    )
-
-    def of_several_groups(places: DataFrame) -> DataFrame:
-        sizes = places.groupBy("region").agg(
-            F.count("*").alias("members"),
-            F.sum("n_shingles").alias("shingles"),
-            F.min("part").alias("least"),
-            F.max("part").alias("most"),
+    joined = nodes.groupBy("doc_id").agg(F.sum("n_shingles").alias("n_shingles")).join(joined, "doc_id", "left")
+    places = reliable_checkpoint(places.join(joined.withColumn("part", F.coalesce("part", "doc_id")), "doc_id"))
+    regions = (
+        places.groupBy("region", "part")
+        .agg(F.count("*").alias("members"), F.sum("n_shingles").alias("shingles"))
+        .groupBy("region")
+        .agg(
+            F.max_by("part", F.struct("members", "part")).alias("main"),
+            F.max("members").alias("largest"),
+            F.sum("members").alias("members"),
+            F.sum("shingles").alias("shingles"),
         )
-        return places.join(sizes.where("least < most").drop("least", "most"), "region")
-
-    split = F.when(F.col("members") > CROWDED, F.col("deep")).otherwise(F.col("region"))
-    open_places = reliable_checkpoint(of_several_groups(places).withColumn("region", split).drop("members", "shingles"))
+        .where("largest < members")
+    )
     blocks = F.greatest(F.ceil(F.col("members") / BLOCK), F.ceil(F.col("shingles") / BLOCK_SHINGLES))
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    visited = F.when(F.col("outlier"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array(block))
     cells = (
-        of_several_groups(open_places)
-        .withColumn("blocks", F.least(blocks, F.col("members")))
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .where("block <> other or blocks = 1")
+        places.join(regions.select("region", "main", blocks.alias("blocks")), "region")
+        .withColumn("outlier", F.col("part") != F.col("main"))
+        .select("*", block.alias("block"), F.explode(visited).alias("at"))
         .select(
-            F.xxhash64("region", F.least("block", "other"), F.greatest("block", "other")).alias("cell"),
-            *["order", "doc_id", "part"],
+            F.xxhash64("region", "at").alias("cell"),
+            *["order", "doc_id", "part", "outlier"],
+            (F.col("block") == F.col("at")).alias("home"),
         )
     )
     links = near.union(linked(cells))
