@@ -25,7 +25,8 @@ from tripflow.sources.storage import reliable_checkpoint
 SIMILARITY = 0.8
 ORDERS = 32
 DEPTH = 6  # hashes that a region shares; a pair at SIMILARITY shares some region in 99.99% of cases
-DEEPER = 6  # further hashes that neighbours in a region are sorted by
+DEEPER = 8  # further hashes that neighbours in a region are sorted by
+FIRST = 8  # orders whose neighbours are compared before whole regions are
 BLOCK = 8192  # documents, and
 BLOCK_SHINGLES = 1 << 22  # shingles of a region in one task
 SKETCH = ORDERS * DEPTH
@@ -36,12 +37,12 @@ _SHIFTS = _rng.integers(1, 2**63, SKETCH).astype(np.uint64)
 
 
 def minhashes(shingles: np.ndarray) -> np.ndarray:
-    """16 bits of the smallest of all shingle hashes under each of ``SKETCH`` hash functions."""
+    """A byte of the smallest of all shingle hashes under each of ``SKETCH`` hash functions."""
     least = np.full(SKETCH, np.iinfo(np.uint64).max, np.uint64)
     for first in range(0, len(shingles), 4096):
         part = shingles[first : first + 4096, None] * _FACTORS + _SHIFTS
         np.minimum(least, part.min(axis=0), out=least)
-    return (mix(least) >> np.uint64(48)).astype(">u2")
+    return (mix(least) >> np.uint64(56)).astype(np.uint8)
 
 
 def _shingle_sets(block: pa.RecordBatch, words: int) -> list[np.ndarray]:
@@ -84,12 +85,13 @@ def _shared_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of successive documents of one region in a sorted partition."""
-    region = ids = np.zeros(0, np.int64)
+    """Pairs of successive documents of one region of the ``FIRST`` orders in a sorted partition."""
+    region = ids = order = np.zeros(0, np.int64)
     for batch in batches:
         region = np.concatenate([region[-1:], batch.column("region").to_numpy()])
         ids = np.concatenate([ids[-1:], batch.column("doc_id").to_numpy()])
-        near = np.flatnonzero((region[1:] == region[:-1]) & (ids[1:] != ids[:-1]))
+        order = np.concatenate([order[-1:], batch.column("order").to_numpy()])
+        near = np.flatnonzero((region[1:] == region[:-1]) & (ids[1:] != ids[:-1]) & (order[1:] < FIRST))
         a, b = ids[near], ids[near + 1]
         yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
@@ -112,7 +114,7 @@ def _alike(cell: pa.Table, least_share: float) -> Iterator[tuple[int, np.ndarray
 
     Rows of its own group are left out, and so are those that share a region of an earlier order.
     """
-    sketch = np.frombuffer(b"".join(cell["signature"].to_pylist()), ">u2").reshape(-1, SKETCH).astype(np.uint16)
+    sketch = np.frombuffer(b"".join(cell["signature"].to_pylist()), np.uint8).reshape(-1, SKETCH)
     part, order = cell["part"].to_numpy(), cell["order"][0].as_py()
     home = np.flatnonzero(cell["home"].to_numpy(zero_copy_only=False))
     columns = np.ascontiguousarray(sketch[home].T)
@@ -237,9 +239,9 @@ def near_duplicate_groups(
             .mapInArrow(_confirm(similarity, least_share), "a long, b long")
         )
 
-    start = F.col("order") * (2 * DEPTH) + 1
-    region = F.xxhash64("order", F.substring("signature", start, F.lit(2 * DEPTH)))
-    deeper = F.substring(F.concat("signature", "signature"), start + 2 * DEPTH, F.lit(2 * DEEPER))
+    start = F.col("order") * DEPTH + 1
+    region = F.xxhash64("order", F.substring("signature", start, F.lit(DEPTH)))
+    deeper = F.substring(F.concat("signature", "signature"), start + DEPTH, F.lit(DEEPER))
     parts = int(session.conf.get("spark.sql.shuffle.partitions"))
     places = reliable_checkpoint(
         nodes.select("doc_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("order"))
