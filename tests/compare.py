@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("yellow_trips", "taxi_zones", "rate_codes", "payment_types")
+TABLES = ("yellow_trips", "taxi_zones", "rate_codes", "payment_types", "trip_corrections")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

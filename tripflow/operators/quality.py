@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.functions.clock import pickup_date
 from tripflow.functions.rules import RULE_NAMES, all_rules, default_rules, passes
 
 FLAG = "is_valid"
@@ -71,6 +72,15 @@ def quarantine_rows(trips: DataFrame, rules: dict[str, Column] | None = None) ->
     return keep_invalid(trips, rules).withColumn("failed_rules", failed_rules(rules))
 
 
+def quarantine_summary(quarantine: DataFrame) -> DataFrame:
+    """Quarantined trips per VendorID, pickup_date and failed_rules (rule names joined by '+')."""
+    return quarantine.groupBy(
+        "VendorID",
+        pickup_date("tpep_pickup_datetime").alias("pickup_date"),
+        F.array_join("failed_rules", "+").alias("failed_rules"),
+    ).agg(F.count("*").alias("trips"))
+
+
 __all__ = [
     "FLAG",
     "RULE_NAMES",
@@ -81,6 +91,7 @@ __all__ = [
     "keep_valid",
     "quality_report",
     "quarantine_rows",
+    "quarantine_summary",
     "rejected_from_report",
     "rule_violation_counts",
     "validity",

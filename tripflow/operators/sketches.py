@@ -2,6 +2,7 @@
 
 * heavy pickup zones: a frequent-items sketch (``approx_top_k``);
 * distinct origin-destination pairs per day: HyperLogLog++ (``approx_count_distinct``);
+* distinct pairs over any span of days: stored daily sketches (DataSketches HLL), merged on reading;
 * fare-per-mile quantiles per zone: Greenwald-Khanna summaries (``percentile_approx``).
 
 Sketches are built per task and merged in the shuffle, so a hot key never needs its rows
@@ -10,6 +11,8 @@ in one place.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +25,8 @@ from tripflow.operators.quality import keep_valid
 TOP_K_TRACKED = 10_000
 # Relative standard deviation asked of HyperLogLog++.
 DISTINCT_RSD = 0.01
+# Log2 of the buckets of a stored sketch: a relative standard error of 0.7%, and 16 KB at most.
+PAIR_SKETCH_LOG_SIZE = 14
 # Accuracy of percentile_approx: rank error at most 1 / accuracy of the group's rows.
 QUANTILE_ACCURACY = 10_000
 
@@ -47,6 +52,40 @@ def approx_distinct_od_pairs(trips: DataFrame, rsd: float = DISTINCT_RSD, rules:
     )
 
 
+def daily_pair_sketches(trips: DataFrame, rules: dict[str, Column] | None = None) -> DataFrame:
+    """Per pickup date of valid trips: exact trips and a mergeable sketch of their zone pairs.
+
+    A NULL pickup zone key is a value of its own.
+    """
+    pair = F.concat(F.coalesce(F.col("PULocationID").cast("string"), F.lit("")), F.lit("-"), F.coalesce(F.col("DOLocationID").cast("string"), F.lit("")))
+    return (
+        keep_valid(trips, rules)
+        .groupBy(pickup_date("tpep_pickup_datetime").alias("pickup_date"))
+        .agg(F.count("*").alias("trips"), F.hll_sketch_agg(pair, F.lit(PAIR_SKETCH_LOG_SIZE)).alias("pairs"))
+    )
+
+
+def distinct_pairs_by_span(daily: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """(first_day, last_day, trips, distinct_pairs) of every span of days from ``first`` to ``last``.
+
+    Reads only the rows of :func:`daily_pair_sketches`. Spans without trips have zeros.
+    """
+    def days(start, end) -> Column:
+        return F.explode(F.sequence(start, end))
+
+    start, end = F.lit(first), F.lit(last)
+    spans = daily.sparkSession.range(1).select(days(start, end).alias("first_day")).select("first_day", days(F.col("first_day"), end).alias("last_day"))
+    parts = (
+        daily.where(F.col("pickup_date").between(start, end))
+        .select("*", days(start, F.col("pickup_date")).alias("first_day"))
+        .select("*", days(F.col("pickup_date"), end).alias("last_day"))
+    )
+    merged = parts.groupBy("first_day", "last_day").agg(
+        F.sum("trips").alias("trips"), F.hll_sketch_estimate(F.hll_union_agg("pairs")).alias("distinct_pairs")
+    )
+    return spans.join(merged, ["first_day", "last_day"], "left").fillna(0, ["trips", "distinct_pairs"])
+
+
 def approx_zone_fare_quantiles(
     trips: DataFrame, accuracy: int = QUANTILE_ACCURACY, rules: dict[str, Column] | None = None
 ) -> DataFrame:

@@ -14,18 +14,29 @@ import logging
 import time
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators.audit import RUN_REPORT_SCHEMA, count_each, execution_report, row_count, side_by_side, stage_audit
+from tripflow.operators.merge import merge_corrections
 from tripflow.operators.kpis import sort_demand, temporal_demand, top_zones, zone_efficiency
 from tripflow.operators.enrich import enrich_pickup_zone, fits_broadcast, standardize_columns
 from tripflow.operators.quality import FLAG, flag_valid, quality_report, quarantine_rows, rejected_from_report
 from tripflow.operators.schema_check import InputSchemaError, require_input_columns
 from tripflow.sources.files import scan_parquet, scan_zones
-from tripflow.sources.tables import Layout, create_layers, overwrite_table, read_json, scan_table, write_json
+from tripflow.sources.tables import (
+    Layout,
+    create_layers,
+    is_managed,
+    overwrite_table,
+    read_json,
+    replace_table,
+    scan_table,
+    write_json,
+)
 
 log = logging.getLogger("tripflow")
 
@@ -39,6 +50,16 @@ DEMAND_KPI = "kpi1_demanda_temporal"
 ZONE_KPI = "kpi2_top_10_zonas_rentables"
 REPORT_FOLDER = "execution_report"
 
+# Layer and name of every table that a refresh rebuilds.
+REFRESHED_TABLES = (
+    ("raw", RAW_TRIPS),
+    ("raw", RAW_ZONES),
+    ("trusted", TRUSTED_TRIPS),
+    ("refined", QUALITY_REPORT),
+    ("refined", DEMAND_KPI),
+    ("refined", ZONE_KPI),
+)
+
 QUALITY_REPORT_SCHEMA = "is_valid boolean, count bigint"
 
 STAGES = ("RAW_INGESTION", "TRUSTED_PROCESSING", "REFINED_KPIS", "EXECUTION_REPORT")
@@ -205,6 +226,31 @@ def store_quarantine(spark: SparkSession, trips: DataFrame, layout: Layout, rule
     return scan_table(spark, layout, "trusted", QUARANTINE)
 
 
+def merge_trusted(
+    spark: SparkSession, layout: Layout, corrections: DataFrame, rules: dict[str, Column] | None = None
+) -> DataFrame:
+    """Merge late and corrected trips into the stored trusted table; return the new table.
+
+    The old table stays readable until the merged rows are complete. KPI tables are not touched;
+    :func:`build_refined` computes them anew.
+    """
+    trusted = scan_table(spark, layout, "trusted", TRUSTED_TRIPS)
+    zones = scan_table(spark, layout, "raw", RAW_ZONES)
+    replace_table(merge_corrections(trusted, corrections, zones, rules), layout, "trusted", TRUSTED_TRIPS)
+    return scan_table(spark, layout, "trusted", TRUSTED_TRIPS)
+
+
+def stored_tables(spark: SparkSession, layout: Layout) -> DataFrame:
+    """(table_name, managed, row_count) of the six tables of a refresh, read back by name."""
+
+    def inventory(layer: str, table: str) -> DataFrame:
+        managed = F.lit(is_managed(spark, layout, layer, table))
+        rows = row_count(scan_table(spark, layout, layer, table), "row_count")
+        return rows.select(F.lit(f"{layer}.{table}").alias("table_name"), managed.alias("managed"), "row_count")
+
+    return reduce(DataFrame.union, [inventory(*place) for place in REFRESHED_TABLES])
+
+
 def refresh_summary(spark: SparkSession, layout: Layout) -> DataFrame:
     """One row read back from the stored tables: the counts a full refresh must reconcile."""
     counts = count_each(

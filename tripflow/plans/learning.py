@@ -6,9 +6,11 @@ session's scratch root.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.operators import clustering, models
+from tripflow.operators import clustering, forecast, models
 from tripflow.sources.landing import Landing
 from tripflow.sources.storage import fresh_folder
 
@@ -33,3 +35,8 @@ def fare_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
 def zone_demand_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Pickup zone keys in four clusters by their time-band demand profile."""
     return clustering.zone_demand_clusters(Landing(folder).trips(spark))
+
+
+def zone_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly trips per pickup zone key in the last week of January 2023, forecast from the days before."""
+    return forecast.forecast_demand(Landing(folder).trips(spark), dt.datetime(2023, 1, 1), dt.datetime(2023, 1, 25))

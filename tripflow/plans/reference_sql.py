@@ -1,7 +1,7 @@
 """Reference SQL: what each report returns, stated in DuckDB's SQL dialect.
 
 The statements read views named after the landed tables (``yellow_trips``, ``taxi_zones``,
-``rate_codes``, ``payment_types``). They serve as independent checks of the Spark plans;
+``rate_codes``, ``payment_types``, ``trip_corrections``). They serve as independent checks of the Spark plans;
 the library never runs them.
 """
 
@@ -72,6 +72,10 @@ REPORT_SQL_FILES = {
     "streaming_hourly_zone_demand": "hourly_zone_windows.sql",
     "streaming_sliding_demand": "sliding_hour_windows.sql",
     "streaming_dedup_trips": "distinct_trips.sql",
+    "trusted_incremental_merge": "merged_trusted_trips.sql",
+    "shared_ride_potential": "shareable_trips_per_zone.sql",
+    "previous_fare_on_route": "previous_fare_on_route.sql",
+    "quarantine_summary": "quarantine_summary.sql",
 }
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.functions.clock import hour_of_day, time_band, weekday_name
 from tripflow.functions.clock import duration_minutes as _duration
-from tripflow.operators import audit, dedup, enrich, kpis, profiles, quality, schema_check, sketches
+from tripflow.operators import audit, dedup, enrich, kpis, profiles, quality, routes, schema_check, sketches
 from tripflow.operators.trusted import trusted_trips as _trusted
 from tripflow.plans.jobs import RUN_NAME, kpi_table_names
 from tripflow.sources.landing import Landing
@@ -277,3 +277,16 @@ def approx_distinct_od_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_zone_fare_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_zone_fare_quantiles(_trips(spark, folder))
+
+
+# --- routes -------------------------------------------------------------------------------
+
+
+def shared_ride_potential(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pickup zone key, valid trips that could have shared a car within five minutes."""
+    return routes.shared_ride_potential(_trips(spark, folder))
+
+
+def previous_fare_on_route(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid trip beside the latest earlier fare on its route."""
+    return routes.previous_fares(_trips(spark, folder))

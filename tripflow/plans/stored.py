@@ -6,10 +6,12 @@ Each call writes under a new layout rooted in the session's shared scratch folde
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.operators import audit
+from tripflow.operators import audit, quality, sketches
 from tripflow.operators.quality import rejected_from_report as _rejected
 from tripflow.plans import jobs
 from tripflow.sources.landing import Landing
@@ -70,6 +72,37 @@ def quarantine_invalid_trips(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.store_quarantine(spark, Landing(folder).trips(spark), fresh_layout(spark))
 
 
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined trips per vendor, pickup date and combination of failed rules."""
+    return quality.quarantine_summary(quarantine_invalid_trips(spark, folder))
+
+
+def trusted_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the trusted trips, merge the folder's late and corrected trips into them; return the table."""
+    layout, _ = _ingested(spark, folder)
+    jobs.build_trusted(spark, layout)
+    return jobs.merge_trusted(spark, layout, Landing(folder).corrections(spark))
+
+
+def catalog_only_refresh(spark: SparkSession, folder: str, catalog: str = "spark_catalog") -> DataFrame:
+    """Refresh all tables under a catalog that manages them; list them with their rows."""
+    report_folder = fresh_folder(spark, "landing")
+    run = report_folder.rsplit("-", 1)[-1]
+    layout = Layout(catalog=catalog, landing=report_folder, raw=f"raw_{run}", trusted=f"trusted_{run}", refined=f"refined_{run}")
+    landing = Landing(folder)
+    jobs.refresh_all(spark, landing.trips_path, landing.zones_path(spark), layout)
+    return jobs.stored_tables(spark, layout)
+
+
+def od_pairs_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Store one sketch of zone pairs per day, then answer every span of days of January 2023 from them."""
+    layout = fresh_layout(spark)
+    create_layers(spark, layout)
+    overwrite_table(sketches.daily_pair_sketches(Landing(folder).trips(spark)), layout, "refined", "daily_zone_pairs")
+    daily = scan_table(spark, layout, "refined", "daily_zone_pairs")
+    return sketches.distinct_pairs_by_span(daily, dt.date(2023, 1, 1), dt.date(2023, 1, 31))
+
+
 def table_round_trip(spark: SparkSession, folder: str, table: str = "yellow_trips") -> DataFrame:
     """Store the trips in the raw layer and read them back by name from a new session."""
     layout = fresh_layout(spark)

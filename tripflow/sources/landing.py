@@ -42,6 +42,10 @@ class Landing:
     def zones(self, spark: SparkSession) -> DataFrame:
         return scan_zones(spark, self.zones_path(spark))
 
+    def corrections(self, spark: SparkSession) -> DataFrame:
+        """Late and corrected trips, each with a rising correction_id."""
+        return scan_parquet(spark, self.path("trip_corrections.parquet"))
+
     def rate_codes(self, spark: SparkSession) -> DataFrame:
         return scan_lookup(spark, self.path("rate_codes.parquet"))
 

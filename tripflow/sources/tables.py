@@ -8,6 +8,7 @@ a parameter (Parquet by default; any format on the classpath, such as Delta, wor
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,10 +69,44 @@ def create_layers(spark: SparkSession, layout: Layout) -> None:
 
 
 def overwrite_table(df: DataFrame, layout: Layout, layer: str, table: str) -> str:
-    """Create or fully replace ``layer.table``; returns the qualified name."""
+    """Create or fully replace ``layer.table``; returns the qualified name.
+
+    A table managed by a catalog is registered before any of its files are written. A write that
+    stops midway thus leaves a table, which the next overwrite replaces, and never files in
+    a folder that the catalog doesn't know.
+    """
     name, location = layout.qualified(layer, table), layout.location(layer, table)
-    writer = df.write.format(layout.table_format).mode("overwrite")
-    (writer.option("path", location) if location else writer).saveAsTable(name)
+    if location:
+        df.write.format(layout.table_format).mode("overwrite").option("path", location).saveAsTable(name)
+        return name
+    catalog = df.sparkSession.catalog
+    columns = [(c.name, c.dataType.simpleString()) for c in df.schema]
+    if not catalog.tableExists(name) or [(c.name, c.dataType) for c in catalog.listColumns(name)] != columns:
+        df.sparkSession.sql(f"DROP TABLE IF EXISTS {name}")
+        catalog.createTable(name, source=layout.table_format, schema=df.schema)
+    df.write.insertInto(name, overwrite=True)
+    return name
+
+
+def replace_table(df: DataFrame, layout: Layout, layer: str, table: str) -> str:
+    """Replace a stored ``layer.table`` by rows that may be computed from the table itself.
+
+    With a root, the rows go to a new folder beside the table's, and the catalog then turns to
+    it in one step. A stop before that leaves the old table. The old folder stays and may be removed
+    once no query reads it. A managed table is replaced from a stored copy of the new rows; after a
+    stop, that copy (``<table>_next``) is whole or the old table is.
+    """
+    name, location = layout.qualified(layer, table), layout.location(layer, table)
+    spark = df.sparkSession
+    if location:
+        place = f"{location}-{uuid.uuid4().hex[:12]}"
+        df.write.format(layout.table_format).save(place)
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{place}'")
+    else:
+        copy = overwrite_table(df, layout, layer, f"{table}_next")
+        overwrite_table(spark.table(copy), layout, layer, table)
+        spark.sql(f"DROP TABLE {copy}")
+    spark.catalog.refreshTable(name)
     return name
 
 
@@ -86,6 +121,11 @@ def scan_table(spark: SparkSession, layout: Layout, layer: str, table: str) -> D
     return spark.table(name)
 
 
+def is_managed(spark: SparkSession, layout: Layout, layer: str, table: str) -> bool:
+    """Whether the catalog decides where the table's files lie."""
+    return spark.catalog.getTable(layout.qualified(layer, table)).tableType == "MANAGED"
+
+
 def table_exists(spark: SparkSession, layout: Layout, layer: str, table: str) -> bool:
     return spark.catalog.tableExists(layout.qualified(layer, table))
 
