@@ -211,3 +211,21 @@ def test_pieces_follow_the_pattern(documents):
     starts, _ = piece_offsets(data, offsets)
     pieces = [data.tobytes()[a:b].decode() for a, b in zip(starts, starts[1:])]
     assert pieces == [x for text in TEXTS for x in regex.findall(PATTERN, text or "")]
+
+
+def test_shares_of_lengths_do_not_depend_on_the_number_of_documents():
+    lengths = np.array([100, 1000, 5000])
+    for documents in (20_000, 20_000_000):
+        counts = np.full(3, documents)
+        budget = int(lengths @ counts) // 2
+        taken = mixture.fill_budget(lengths, counts, budget)
+        assert int(lengths @ taken) == budget
+        assert np.allclose(taken / counts, 0.5, atol=0.01)
+
+
+def test_passages_are_found_whatever_the_ids(spark):
+    # Made-up texts with one passage under ids near the limits of a long.
+    ids = [-(2**63), -5, 3, 4_000_000_000, 2**63 - 1]
+    rows = [(doc_id, f"{k} own words {PASSAGE}") for k, doc_id in enumerate(ids)]
+    found = passages.remove_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {x.doc_id for x in found if PASSAGE in x.text} == {ids[0]}

@@ -36,7 +36,7 @@ def fill_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndar
     total = int(lengths @ counts)
     if budget >= total:
         return counts.copy()
-    taken = counts * budget // max(total, 1)
+    taken = np.array([int(n) * budget // max(total, 1) for n in counts], np.int64)  # Python's integers don't overflow
     rest = int(budget - lengths @ taken)
     for k in np.argsort(-lengths, kind="stable"):
         if lengths[k] and rest > KNAPSACK_WORDS:

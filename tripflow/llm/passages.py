@@ -123,11 +123,12 @@ def shared_passages(
     """
     buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     schema = to_arrow_schema(StructType.fromDDL(f"doc_id long, {columns}"))
-    dealt = F.coalesce(F.pmod(F.col("doc_id") * F.lit(0x9E3779B1), F.lit(buckets)), F.lit(0)).cast("int")
+    # The low 31 bits of an id times a 32-bit number fit into 64 bits.
+    low_bits = F.pmod("doc_id", F.lit(1 << 31))
+    dealt = F.coalesce(F.pmod(low_bits * F.lit(0x9E3779B1), F.lit(buckets)), F.lit(0)).cast("int")
 
     def owner_bucket(docs: np.ndarray) -> np.ndarray:
-        with np.errstate(over="ignore"):
-            return (docs * np.int64(0x9E3779B1)) % buckets
+        return (docs % (1 << 31)) * 0x9E3779B1 % buckets
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
