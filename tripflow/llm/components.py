@@ -24,8 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        tops = links.groupBy("a").agg(F.min("b").alias("b"))
-        large = large.union(tops).where("a <> b").distinct()
+        large = large.union(least).where("a <> b")
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = (
             large.join(least, "a")
