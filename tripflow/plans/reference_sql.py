@@ -76,6 +76,10 @@ REPORT_SQL_FILES = {
     "shared_ride_potential": "shareable_trips_per_zone.sql",
     "previous_fare_on_route": "previous_fare_on_route.sql",
     "quarantine_summary": "quarantine_summary.sql",
+    "cars_needed_per_zone": "cars_needed_per_zone.sql",
+    "feed_drift_report": "feed_drift_report.sql",
+    "streaming_pickup_bursts": "pickup_bursts.sql",
+    "streaming_trip_corrections": "corrected_fares.sql",
 }
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.functions.clock import hour_of_day, time_band, weekday_name
 from tripflow.functions.clock import duration_minutes as _duration
-from tripflow.operators import audit, dedup, enrich, kpis, profiles, quality, routes, schema_check, sketches
+from tripflow.operators import audit, dedup, drift, enrich, fleet, kpis, profiles, quality, routes, schema_check, sketches
 from tripflow.operators.trusted import trusted_trips as _trusted
 from tripflow.plans.jobs import RUN_NAME, kpi_table_names
 from tripflow.sources.landing import Landing
@@ -290,3 +290,16 @@ def shared_ride_potential(spark: SparkSession, folder: str) -> DataFrame:
 def previous_fare_on_route(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid trip beside the latest earlier fare on its route."""
     return routes.previous_fares(_trips(spark, folder))
+
+
+# --- cars and feeds -----------------------------------------------------------------------
+
+
+def cars_needed_per_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Cars that must stand in each zone when a day begins so that every pickup finds one."""
+    return fleet.cars_needed_per_zone(_trips(spark, folder))
+
+
+def feed_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vendor and week, how far each measured trip column shifted against the week before."""
+    return drift.feed_drift(_trips(spark, folder))

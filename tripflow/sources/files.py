@@ -35,6 +35,9 @@ TRIP_SCHEMA = T.StructType(
     ]
 )
 
+# Late and corrected trips also carry a rising id.
+CORRECTION_SCHEMA = T.StructType([T.StructField("correction_id", T.LongType()), *TRIP_SCHEMA])
+
 # Columns of the zone lookup, all text as a CSV read without inference gives them.
 ZONE_SCHEMA = T.StructType(
     [
