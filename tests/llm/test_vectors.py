@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from tripflow.llm.embedding_duplicates import embedding_groups
 from tripflow.llm.top_k import top_k
@@ -63,3 +65,24 @@ def test_audit_finds_exactly_the_damaged_records(spark, scratch):
     assert {(x.offset, x.damage) for x in found} == {(0, "changed")}
     assert audit_replicas(records, records.where("offset > 0")).collect()[0].damage == "missing"
     assert audit_replicas(records, records).count() == 0
+
+
+@pytest.mark.parametrize("pivots", [48, 144])
+def test_dense_groups_keep_their_links_with_more_pivots(spark, pivots):
+    """All vectors lie close together, and links are the closest pairs among them."""
+    rng = np.random.default_rng(4)
+    noise = rng.standard_normal((1500, 64))
+    noise /= np.linalg.norm(noise, axis=1, keepdims=True)
+    center = np.zeros(64)
+    center[0] = 1
+    vectors = center + noise * np.sqrt(1 / 0.91 - 1)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum() - len(unit)
+    table = spark.createDataFrame([(k, x.tolist()) for k, x in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = embedding_groups(table, pivots=pivots).agg(F.sum("n_links")).first()[0]
+    assert links > 200 and 0.9 * links <= found <= links
+
+
+def test_a_single_vector_is_its_own_group(spark):
+    table = spark.createDataFrame([(3, [1.0, 2.0]), (4, None)], "vec_id long, embedding array<double>")
+    assert sorted(tuple(x) for x in embedding_groups(table).collect()) == [(3, 0, 3, True), (4, 0, 4, True)]

@@ -7,7 +7,6 @@ Members of a list are verified by their cosine.
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Iterator
 
@@ -21,7 +20,7 @@ from tripflow.llm.vectors import matrix, usable_vectors
 from tripflow.sources.storage import reliable_checkpoint
 
 COSINE = 0.95
-NEAREST = 6
+NEAREST = (9, 16)
 PIVOTS = (48, 2048)
 LIST_ROWS = 1024
 
@@ -31,14 +30,24 @@ def _linked(first: np.ndarray, second: np.ndarray, own: int, least: float, same:
     a, b = np.nonzero(first["unit"] @ second["unit"].T >= least)
     if same:
         a, b = a[a < b], b[a < b]
-    shared = (first["pivots"][a][:, :, None] == second["pivots"][b][:, None, :]).any(axis=2)
-    low = np.where(shared, first["pivots"][a], PIVOTS[1])
-    low.sort(axis=1)
-    mine = low[:, 0].astype(np.int64) * PIVOTS[1] + low[:, 1] == own
+    low, high = divmod(own, PIVOTS[1])
+    theirs, mine = second["pivots"][b], np.ones(len(a), bool)
+    for pivot in first["pivots"][a].T:
+        earlier = (pivot < high) & (pivot != low)
+        mine &= ~(earlier & (theirs == pivot[:, None]).any(axis=1))
     return a[mine], b[mine]
 
 
-def embedding_groups(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
+def near_pivots(pivots: int) -> int:
+    """How many of its nearest pivots describe a vector.
+
+    Among more pivots, two similar vectors agree on fewer of their nearest ones, so the number grows with
+    the square root of ``pivots``.
+    """
+    return min(max(math.ceil(math.sqrt(pivots)), NEAREST[0]), NEAREST[1], pivots)
+
+
+def embedding_groups(vectors: DataFrame, cosine: float = COSINE, pivots: int | None = None) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of (vec_id, embedding).
 
     Two vectors are linked when their cosine in double precision is at least ``cosine``; a
@@ -46,8 +55,8 @@ def embedding_groups(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     smallest vec_id reachable and kept marks that row. Null vectors, zero vectors and vectors
     with a null or non-finite component link with nothing. Other columns are ignored.
 
-    The pivots are a bounded random sample, but every vector is indexed. Their number follows the
-    square root of the table, which keeps lists at one length as the table grows. Equal vectors
+    The pivots are a bounded random sample, but every vector is indexed. Unless ``pivots`` gives it, their number follows the
+    square root of the table, which keeps lists short as the table grows. Equal vectors
     are one node. A longer list is cut into blocks that are compared two by two in separate tasks.
     """
     rows = usable_vectors(vectors).where("exists(embedding, x -> x <> 0)")
@@ -56,12 +65,12 @@ def embedding_groups(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     )
     count, width = nodes.agg(F.count("*"), F.max(F.size("embedding"))).first()
     width = width or 0
-    n_pivots = min(max(int(math.sqrt(count) / 4), PIVOTS[0]), PIVOTS[1])
+    n_pivots = min(max(pivots or int(math.sqrt(count) / 4), PIVOTS[0]), PIVOTS[1])
     sample = nodes.orderBy(F.xxhash64("node")).limit(n_pivots).select("embedding").toArrow()
     pivots = matrix(sample["embedding"], width)
     pivots = pivots / np.linalg.norm(pivots, axis=1, keepdims=True)
-    nearest = min(NEAREST, len(pivots))
-    pairs = list(itertools.combinations(range(nearest), min(2, max(nearest, 1))))
+    nearest = near_pivots(len(pivots))
+    one, other = np.triu_indices(nearest, 1)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,14 +79,14 @@ def embedding_groups(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
             unit = unit / scale
             unit /= np.linalg.norm(unit, axis=1, keepdims=True)
             near = np.sort(np.argsort(-(unit @ pivots.T), axis=1, kind="stable")[:, :nearest], axis=1)
-            lists = [near[:, a].astype(np.int64) * PIVOTS[1] + near[:, b] for a, b in pairs]
+            lists = near[:, one].astype(np.int64) * PIVOTS[1] + near[:, other]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("node"),
                     batch.column("copies"),
                     pa.array([x.tobytes() for x in unit], pa.binary()),
                     pa.array([x.tobytes() for x in near.astype(np.int16)], pa.binary()),
-                    pa.array(np.stack(lists, axis=1).tolist(), pa.list_(pa.int64())),
+                    pa.array(lists.tolist(), pa.list_(pa.int64())),
                 ],
                 ["node", "copies", "unit", "pivots", "lists"],
             )
