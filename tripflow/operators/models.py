@@ -129,13 +129,18 @@ def fare_anomaly_scores(trips: DataFrame, model: PipelineModel | None = None, th
     zone (a robust spread, estimated per zone with ``percentile_approx``); trips scoring
     above ``threshold`` are flagged as suspect meter readings.
 
-    Two passes: the first reduces the residuals to one spread per zone (checkpointed, then
-    broadcast after a size check); the second scores every trip against it.
+    The model runs once over the trips, and the columns needed are stored. They are then reduced to one
+    spread per zone (broadcast after a size check), against which every trip is scored.
     """
     features = model_features(trips)
     if model is None:
         model = fit(features, EXPECTED_FARE_MODEL)
-    scored = predict(model, features, EXPECTED_FARE_MODEL).withColumn("_residual", F.col("fare_amount") - F.col("prediction"))
+    kept = ("VendorID", PICKUP, DROPOFF, "PULocationID", "DOLocationID", "trip_distance", "duration_mins", "fare_amount")
+    scored = reliable_checkpoint(
+        predict(model, features, EXPECTED_FARE_MODEL).select(
+            *kept, "prediction", (F.col("fare_amount") - F.col("prediction")).alias("_residual")
+        )
+    )
     spread = reliable_checkpoint(
         scored.groupBy("PULocationID").agg(F.percentile_approx(F.abs("_residual"), 0.5, 10_000).alias("_zone_mad"))
     )
@@ -144,14 +149,7 @@ def fare_anomaly_scores(trips: DataFrame, model: PipelineModel | None = None, th
     scale = F.greatest(F.col("_zone_mad"), F.lit(0.01))
     score = F.abs(F.col("_residual")) / scale
     return joined.select(
-        "VendorID",
-        PICKUP,
-        DROPOFF,
-        "PULocationID",
-        "DOLocationID",
-        "trip_distance",
-        "duration_mins",
-        "fare_amount",
+        *kept,
         F.col("prediction").alias("expected_fare"),
         F.col("_residual").alias("fare_residual"),
         score.alias("anomaly_score"),
