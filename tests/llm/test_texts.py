@@ -7,6 +7,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 import tiktoken
@@ -15,6 +16,7 @@ from tokenizers import Tokenizer
 from tripflow.llm import byte_pairs, mixture, near_duplicates, passages, pseudo_likelihood, token_files, toxicity
 from tripflow.llm.pieces import PATTERN
 from tripflow.llm.suffix_arrays import suffix_array
+from tripflow.llm.text import text_buffer, word_hashes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PASSAGE = "the quick brown fox jumps over the lazy dog while seven wizards watch from the hill "
@@ -229,3 +231,21 @@ def test_passages_are_found_whatever_the_ids(spark):
     rows = [(doc_id, f"{k} own words {PASSAGE}") for k, doc_id in enumerate(ids)]
     found = passages.remove_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {x.doc_id for x in found if PASSAGE in x.text} == {ids[0]}
+
+
+def test_language_model_tells_all_words_apart(spark):
+    # Made-up words: "common" ones fill the ids of frequent words, the others share ids and occur 1 to 5 times.
+    known = pseudo_likelihood.VOCABULARY - pseudo_likelihood.RARE
+    counts = {f"common{k}": 9 for k in range(known)} | {f"seldom{k}": k % 5 + 1 for k in range(600)}
+    rows = [(k, " ".join([word] * n)) for k, (word, n) in enumerate(counts.items())]
+    model = pseudo_likelihood.train_masked_model(spark.createDataFrame(rows, "doc_id long, text string"))
+    words = [*(x for x in counts if x.startswith("seldom")), *(f"unseen{k}" for k in range(100))]
+    scored = pseudo_likelihood.score_documents(spark.createDataFrame(enumerate(words), "doc_id long, text string"), model)
+    by_id: dict[int, list] = {}
+    for x in scored.collect():
+        hashes, _ = word_hashes(*text_buffer(pa.array([words[x.doc_id]])))
+        by_id.setdefault(int(hashes[0] % pseudo_likelihood.RARE), []).append((x.log_likelihood, counts.get(words[x.doc_id], 1)))
+    assert sum(len(same) for same in by_id.values()) == 700
+    for same in by_id.values():
+        for score, n in same:
+            assert score - same[0][0] == pytest.approx(np.log(n / same[0][1]), abs=1e-5)

@@ -3,11 +3,16 @@
 A small network reads the two words before and after a masked one and predicts it in two steps,
 first its class, then the word within the class. It is trained on all documents: every task
 trains on its own share from common weights, and Spark averages the results after each round.
+
+The network tells the most frequent words apart; all others share some of its ids. A third step
+predicts the word among those of its id, by how often each occurs in the documents. These counts
+cover every word and stay in a Spark table, so the vocabulary grows with the documents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm.text import text_blocks, text_buffer, word_hashes
+from tripflow.sources.storage import reliable_checkpoint
 
 CLASSES = 16
 MEMBERS = 32
 VOCABULARY = CLASSES * MEMBERS
-RARE = 128  # ids that all words outside the vocabulary share by hash
+RARE = 128  # ids that all words without an id of their own share by hash
 HIDDEN = 16
 SIDES = (-2, -1, 1, 2)
 MINIBATCH = 8192
@@ -35,6 +41,14 @@ SHAPES = {
 }
 
 
+class MaskedModel(NamedTuple):
+    known: np.ndarray  # hashes of the words with an id of their own, sorted
+    ids: np.ndarray
+    weights: dict[str, np.ndarray]
+    shared: np.ndarray  # occurrences of all other words by the id they share
+    counts: DataFrame  # (word, n): occurrences of every word
+
+
 def initial_weights(seed: int = 5) -> dict[str, np.ndarray]:
     rng = np.random.default_rng(seed)
     return {k: (0.0 if "bias" in k else 0.1) * rng.standard_normal(x).astype(np.float32) for k, x in SHAPES.items()}
@@ -134,8 +148,8 @@ class Trainer:
                 self.weights[name] -= RATE * x / np.sqrt(self.squares[name])
 
 
-def frequent_words(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes (sorted) and ids of the most frequent words of all documents; ties by hash."""
+def count_words(documents: DataFrame) -> DataFrame:
+    """(word, n): the hash and the occurrences of every word of all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, limit=8 << 20):
@@ -143,20 +157,32 @@ def frequent_words(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
 
     counts = documents.select("text").mapInArrow(count, "word long, n long")
-    counts = counts.groupBy("word").agg(F.sum("n").alias("n"))
+    return reliable_checkpoint(counts.groupBy("word").agg(F.sum("n").alias("n")))
+
+
+def frequent_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes (sorted) and ids of the words with an id of their own, the most frequent; ties by hash.
+
+    The third array holds the occurrences of all other words by the id they share.
+    """
     top = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY - RARE).collect()
     known = np.array([x["word"] for x in top], np.int64).view(np.uint64)
+    shared = np.zeros(RARE, np.int64)
+    for key, n in counts.groupBy(F.col("word").bitwiseAND(RARE - 1)).agg(F.sum("n")).collect():
+        shared[key] = n
+    np.subtract.at(shared, (known % np.uint64(RARE)).astype(np.int64), np.array([x["n"] for x in top], np.int64))
     order = np.argsort(known)
-    return known[order], order
+    return known[order], order, shared
 
 
-def train_masked_model(documents: DataFrame, rounds: int = 2) -> tuple:
-    """(known words, their ids, weights) learned from every document once.
+def train_masked_model(documents: DataFrame, rounds: int = 2) -> MaskedModel:
+    """A model learned from every document once.
 
     Each round trains on its own share of the documents, dealt by a hash of the text, and starts
     from the average of the round before. Without any word the initial weights remain.
     """
-    known, ids = frequent_words(documents)
+    counts = count_words(documents)
+    known, ids, shared = frequent_words(counts)
     weights = initial_weights()
     context = documents.sparkSession.sparkContext
     for number in range(rounds):
@@ -188,30 +214,44 @@ def train_masked_model(documents: DataFrame, rounds: int = 2) -> tuple:
         if found:
             found.sort(key=lambda x: x["slice"])
             weights = _shaped(np.frombuffer(b"".join(x["weights"] for x in found), np.float32))
-    return known, ids, weights
+    return MaskedModel(known, ids, weights, shared, counts)
 
 
-def score_documents(documents: DataFrame, model: tuple) -> DataFrame:
+def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
     """(doc_id, n_words, log_likelihood, mean_log_likelihood) of every row of ``documents``.
 
-    log_likelihood sums log P(word | both sides) over all words of the whole text. A null or
-    empty text has 0 words, a sum of 0 and a null mean. Other columns are ignored.
+    log_likelihood sums log P(word | both sides) over all words of the whole text. A word that
+    shares its id has the id's probability times its own share of the id's occurrences, to which
+    one is added for all words that the model has never seen. A null or empty text has 0 words, a
+    sum of 0 and a null mean. Other columns are ignored.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    start = documents.sparkSession.sparkContext.broadcast(model[:4])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, ids, weights = shared.value
+        known, ids, weights, shared = start.value
+        among = np.concatenate([np.zeros(VOCABULARY - RARE), -np.log(shared + 1.0)])
         for block in text_blocks(batches):
             words, before = word_hashes(*text_buffer(block.column("text")))
             found = word_ids(words, known, ids)
             context = windows(found, before)
             cuts = range(0, len(found), MINIBATCH)
             parts = [predict(weights, context[k : k + MINIBATCH], found[k : k + MINIBATCH]) for k in cuts]
-            sums = np.concatenate([[0.0], np.cumsum(np.concatenate([np.zeros(0), *parts]))])
-            values = [block.column("doc_id"), pa.array(np.diff(before)), pa.array(np.diff(sums[before]))]
-            yield pa.RecordBatch.from_arrays(values, ["doc_id", "n_words", "log_likelihood"])
-
-    scored = documents.select("doc_id", "text").mapInArrow(score, "doc_id long, n_words long, log_likelihood double")
+            sums = np.concatenate([[0.0], np.cumsum(np.concatenate([np.zeros(0), *parts]) + among[found])])
+            others = found >= VOCABULARY - RARE
+            ends = np.concatenate([[0], np.cumsum(others)])[before].astype(np.int32)
+            rest = pa.ListArray.from_arrays(pa.array(ends), pa.array(words[others].view(np.int64)))
+            values = [block.column("doc_id"), pa.array(np.diff(before)), pa.array(np.diff(sums[before])), rest]
+            yield pa.RecordBatch.from_arrays(values, ["doc_id", "n_words", "by_id", "others"])
+
+    columns = "doc_id long, n_words long, by_id double, others array<long>"
+    scored = documents.select("doc_id", "text").mapInArrow(score, columns)
+    # Stored, because both uses below must see the same row numbers.
+    scored = reliable_checkpoint(scored.withColumn("row", F.monotonically_increasing_id()))
+    repeated = model.counts.where("n > 1")  # the logarithm of one occurrence adds nothing
+    found = scored.select("row", F.explode("others").alias("word")).join(repeated, "word")
+    shares = found.groupBy("row").agg(F.sum(F.log("n")).alias("among"))
+    total = F.col("by_id") + F.coalesce("among", F.lit(0.0))
+    scored = scored.drop("others").join(shares, "row", "left").select("doc_id", "n_words", total.alias("log_likelihood"))
     mean = F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))
     return scored.withColumn("mean_log_likelihood", mean)
 
