@@ -149,6 +149,27 @@ def test_history_replaces_only_the_redelivered_file(spark, table, zones):
         assert_same_rows(own.collect(), trusted_trips(delivery, zones).select(own.columns).collect())
 
 
+def test_history_load_does_not_sort_the_trips(spark, table, zones, monkeypatch):
+    plans, run = [], type(spark).sql
+
+    def explained(self, text, *args, **named):
+        if text.startswith("INSERT"):
+            plans.append(run(self, f"EXPLAIN {text}", *args, **named).first()[0])
+        return run(self, text, *args, **named)
+
+    monkeypatch.setattr(type(spark), "sql", explained)
+    # Made-up trips over more months than a task writes side by side.
+    trips = table(made_up_trips(200, seed=6)).withColumn("months", F.explode(F.sequence(F.lit(0), F.lit(29))))
+    pickup, dropoff = (F.expr(f"{c} + make_ym_interval(0, months)") for c in ("tpep_pickup_datetime", "tpep_dropoff_datetime"))
+    trips = trips.withColumns({"tpep_pickup_datetime": pickup, "tpep_dropoff_datetime": dropoff}).drop("months")
+    layout = fresh_layout(spark)
+    history.load_delivery(spark, layout, trips, zones, "one")
+    assert len(plans) == 1 and "WriteFiles" in plans[0] and "Sort" not in plans[0]
+    stored = scan_table(spark, layout, "trusted", history.HISTORY)
+    assert stored.select("pickup_month").distinct().count() == 30
+    assert_same_rows(stored.drop(*history.PARTITIONS).collect(), trusted_trips(trips, zones).collect())
+
+
 def test_refunds_cancel_as_many_trips_as_possible(table):
     trips = made_up_trips(400, seed=5)
     keys = ("VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID")
