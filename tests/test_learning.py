@@ -73,3 +73,16 @@ def test_anomaly_scores_flag_a_made_up_outlier(spark, data_root):
     assert flagged.is_suspect
     median_score = scored.agg(F.percentile_approx("anomaly_score", 0.5)).first()[0]
     assert flagged.anomaly_score > 10 * median_score
+
+
+def test_training_reads_small_partitions(spark, monkeypatch):
+    rows = spark.range(0, 20_000, 1, 1).select((F.col("id") % 50).cast("double").alias("x"), (F.col("id") % 2).cast("double").alias("y"))
+    small = models.in_small_partitions(rows, limit=1_000)
+    sizes = small.groupBy(F.spark_partition_id().alias("part")).count().collect()
+    assert len(sizes) == 20 and max(x["count"] for x in sizes) < 1_500
+    assert small.exceptAll(rows).count() == 0 and small.count() == 20_000
+    assert models.in_small_partitions(rows, limit=20_000) is rows
+    trained = []
+    monkeypatch.setattr(models, "in_small_partitions", lambda rows: trained.append(rows) or rows)
+    models.fit(rows, models.ModelSpec("y", ("x",), trees=1, max_depth=1))
+    assert len(trained) == 1

@@ -28,6 +28,9 @@ PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
 TEST_START = "2023-01-25"
 TEST_END = "2023-01-31"
 
+# Training keeps its rows in memory and reads them again by partition in every pass.
+PARTITION_ROWS = 500_000
+
 
 @dataclass(frozen=True)
 class ModelSpec:
@@ -77,11 +80,22 @@ def predict(model: PipelineModel, rows: DataFrame, spec: ModelSpec) -> DataFrame
     return scored.withColumns({c: F.col(f"_given_{c}") for c in spec.features}).drop(*given)
 
 
+def in_small_partitions(rows: DataFrame, limit: int = PARTITION_ROWS) -> DataFrame:
+    """``rows``, dealt out to partitions of about ``limit`` rows when any partition holds more."""
+    sizes = rows.select(F.spark_partition_id().alias("part")).groupBy("part").count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    if not total or largest <= limit:
+        return rows
+    numbered = rows.withColumn("_row", F.monotonically_increasing_id())
+    return numbered.repartition(-(-total // limit), "_row").drop("_row")
+
+
 def fit(train: DataFrame, spec: ModelSpec, seed: int = 7) -> PipelineModel:
     """A random forest on ``spec.features``; a NaN feature counts as a value of its
     own. Only rows whose label is NaN are left out, since nothing can be learned from them.
 
-    Training takes about ``max_depth`` passes over the rows, whatever the number of trees.
+    Training takes about ``max_depth`` passes over the rows, whatever the number of trees. However
+    large the files are, one task reads about ``PARTITION_ROWS`` rows in a pass.
     """
     usable = _without_nan(train.where(~F.isnan(spec.label)), spec).select(*spec.features, spec.label)
     pipeline = Pipeline(
@@ -99,7 +113,7 @@ def fit(train: DataFrame, spec: ModelSpec, seed: int = 7) -> PipelineModel:
             ),
         ]
     )
-    return pipeline.fit(usable)
+    return pipeline.fit(in_small_partitions(usable))
 
 
 def holdout_errors(model: PipelineModel, train: DataFrame, test: DataFrame, spec: ModelSpec) -> DataFrame:
