@@ -60,6 +60,15 @@ def test_models_beat_the_median_baseline(spark, data_root, name, limit):
     assert row.model_mae <= limit * row.baseline_mae
 
 
+@pytest.mark.parametrize("spec,limit", [(models.DURATION_MODEL, 0.75), (models.FARE_MODEL, 0.3)])
+def test_models_trained_on_many_partitions_beat_the_baseline(spark, data_root, monkeypatch, spec, limit):
+    dealt, deal = [], models.in_small_partitions
+    monkeypatch.setattr(models, "in_small_partitions", lambda rows: dealt.append(deal(rows, limit=4_000)) or dealt[-1])
+    row = models.train_and_evaluate(spark.read.parquet(f"{data_root}/sf0.01/yellow_trips.parquet"), spec).first()
+    assert dealt[0].rdd.getNumPartitions() > 4
+    assert row.model_mae <= limit * row.baseline_mae
+
+
 def test_anomaly_scores_flag_a_made_up_outlier(spark, data_root):
     trips = spark.read.parquet(f"{data_root}/sf0.01/yellow_trips.parquet")
     # a made-up trip: two miles in ten minutes billed as if it were a long airport run
